@@ -100,16 +100,3 @@ def active_sessions(events: DataFrame, size: str = WINDOW, lg_config_k: int = 12
             .select(F.col("w.start").alias("window_start"),
                     F.hll_sketch_estimate("_sketch").cast("double").alias("active_sessions")))
 
-
-def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
-    """Keep one row per key: the one that is first in ``order_by``.
-
-    A grouped ``min`` over a struct led by the ordering fields: it combines
-    map-side, so a key repeated in a third of all rows still reaches the
-    shuffle as one row per map task.
-    """
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.min(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest])).alias("_first")
-    return (df.groupBy(*keys).agg(packed)
-            .select(*keys, *[F.col(f"_first.{c}").alias(c) for c in list(order_by) + rest])
-            .select(*df.columns))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.events import EVENT_COLUMNS, decode_messages, encode_event, encode_summary
 from shoplake.operators import sessions
+from shoplake.operators.rows import first_per_key
 from shoplake.sources.landing import read_click_messages
 
 
@@ -73,8 +74,8 @@ def publish_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per event id: the earliest-arriving copy."""
-    return sessions.first_per_key(decode_click_events(spark, tables_dir), ["event_id"],
-                                  sessions.ARRIVAL_ORDER)
+    return first_per_key(decode_click_events(spark, tables_dir), ["event_id"],
+                         sessions.ARRIVAL_ORDER)
 
 
 def session_gap_sessions(spark: SparkSession, tables_dir: str,
