@@ -170,13 +170,26 @@ NOT_NULL_VIOLATIONS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS null_rows "
     f"FROM raw_{t}" for t, c in NOT_NULL_COLUMNS)
 
-RAW_QUALITY_REPORT_SQL = "SELECT model, column_name, test, failures, " \
-    "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n" + "\nUNION ALL\n".join(
-        (f"SELECT 'stg_{t}' AS model, '{c}' AS column_name, 'unique' AS test, "
-         f"(SELECT count(*) FROM (SELECT {c} FROM raw_{t} WHERE {c} IS NOT NULL GROUP BY {c} "
-         f"HAVING count(*) > 1)) AS failures") if test == "unique" else
-        (f"SELECT 'stg_{t}', '{c}', 'not_null', count(*) FILTER (WHERE {c} IS NULL) FROM raw_{t}")
-        if test == "not_null" else
-        (f"SELECT 'stg_{t}', '{c}', 'relationships', count(*) FROM raw_{t} x WHERE {c} IS NOT NULL "
-         f"AND NOT EXISTS (SELECT 1 FROM raw_{p} y WHERE y.{c} = x.{c})")
-        for t, c, test, p in DATA_TESTS) + ")"
+def data_tests_sql(table: dict[str, str] | None = None) -> str:
+    """The 21 data tests as one DuckDB statement; ``table`` maps a table name
+    to the relation holding it (default: the raw landing table)."""
+    table = table or {t.name: f"raw_{t.name}" for t in TABLES}
+    tests = []
+    for t, c, test, p in DATA_TESTS:
+        if test == "unique":
+            tests.append(f"SELECT 'stg_{t}' AS model, '{c}' AS column_name, 'unique' AS test, "
+                         f"(SELECT count(*) FROM (SELECT {c} FROM {table[t]} WHERE {c} IS NOT NULL "
+                         f"GROUP BY {c} HAVING count(*) > 1)) AS failures")
+        elif test == "not_null":
+            tests.append(f"SELECT 'stg_{t}', '{c}', 'not_null', "
+                         f"count(*) FILTER (WHERE {c} IS NULL) FROM {table[t]}")
+        else:
+            tests.append(f"SELECT 'stg_{t}', '{c}', 'relationships', count(*) FROM {table[t]} x "
+                         f"WHERE {c} IS NOT NULL AND NOT EXISTS "
+                         f"(SELECT 1 FROM {table[p]} y WHERE y.{c} = x.{c})")
+    return ("SELECT model, column_name, test, failures, "
+            "CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status FROM (\n"
+            + "\nUNION ALL\n".join(tests) + ")")
+
+
+RAW_QUALITY_REPORT_SQL = data_tests_sql()

@@ -168,3 +168,21 @@ TIMESTAMP_PARSE_FAILURES_SQL = "\nUNION ALL\n".join(
     f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT (regexp_full_match({c}, {_TS_SHAPE}) "
     f"AND try_strptime({c}, '%Y-%m-%d %H:%M:%S') IS NOT NULL)) AS nulled_rows FROM raw_{t}"
     for t, c in TIMESTAMP_COLUMNS)
+
+# The cleaned tables as the load writes them, one statement per table.
+CLEANED_TABLES_SQL = {
+    "customers": "SELECT customer_id, customer_unique_id, customer_zip_code_prefix, customer_city, "
+                 "customer_state FROM raw_customers",
+    "sellers": "SELECT seller_id, seller_zip_code_prefix, seller_city, seller_state FROM raw_sellers",
+    "category_translation": PATCHED_CATEGORY_TRANSLATION_SQL,
+    "products": CONFORM_PRODUCTS_SQL,
+    "orders": CONFORM_ORDERS_SQL,
+    "order_items": CONFORM_ORDER_ITEMS_SQL,
+    "order_payments": CONFORM_ORDER_PAYMENTS_SQL,
+    "order_reviews": CONFORM_ORDER_REVIEWS_SQL,
+}
+
+
+def cleaned_tables_cte() -> str:
+    """A WITH clause defining every cleaned table under its own name."""
+    return "WITH " + ",\n".join(f"{name} AS ({sql})" for name, sql in CLEANED_TABLES_SQL.items())
