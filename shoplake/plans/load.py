@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.contracts import TABLE_NAMES
+from shoplake.operators.clean import rename_columns
 from shoplake.plans.checks import gate_report
 from shoplake.plans.prepare import conform_all, stage
 from shoplake.session import new_run_dir
+from shoplake.sources.csv import read_landing_csv
 from shoplake.sources.lake import write_replacing
 from shoplake.sources.landing import read_landing
 
@@ -77,6 +79,31 @@ def load_tables(spark: SparkSession, landing: dict[str, DataFrame], target) -> D
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
+MANIFEST_SCHEMA = "table string, file string, renames map<string,string>"
+
+
+def read_manifest(spark: SparkSession, manifest_path: str) -> list:
+    """Entries (table, file, renames) of a landing manifest, a JSON array."""
+    return spark.read.schema(MANIFEST_SCHEMA).json(manifest_path, multiLine=True).collect()
+
+
+def landing_from_manifest(spark: SparkSession, manifest_path: str) -> dict[str, DataFrame]:
+    """Each landing CSV named by the manifest, read as text and renamed."""
+    landing = {}
+    for entry in read_manifest(spark, manifest_path):
+        df = read_landing_csv(spark, entry.file)
+        landing[entry.table] = rename_columns(df, dict(entry.renames or {}))
+    missing = set(TABLE_NAMES) - set(landing)
+    if missing:
+        raise ValueError(f"manifest lacks tables: {sorted(missing)}")
+    return landing
+
+
+def load_from_manifest(spark: SparkSession, manifest_path: str, target) -> DataFrame:
+    """The load as the shop runs it: CSV landing files listed by a manifest."""
+    return load_tables(spark, landing_from_manifest(spark, manifest_path), target)
+
+
 def load_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the landing tables under ``tables_dir`` into fresh Parquet targets."""
     target = ParquetTables(f"{new_run_dir(spark, 'load')}/tables")
