@@ -1,0 +1,54 @@
+"""Which events a watermark drops: lateness analysis of a replayed stream.
+
+A micro-batch stream sets its watermark after each batch to the largest
+event time seen so far minus the allowed delay; in the next batch, an event
+whose window already ended at or before that watermark is dropped. Here the
+stream's batches are arrival-time buckets of ``batch`` length, and the
+watermark per bucket is a running maximum over earlier buckets, computed as
+a two-level prefix scan (within blocks of buckets, then across blocks), so
+no single task sees the whole timeline.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from shoplake.contracts import WINDOW
+
+_BLOCK = 4096  # buckets per block of the prefix scan
+
+
+def watermark_per_bucket(events: DataFrame, batch_us: int, delay_us: int) -> DataFrame:
+    """(bucket, watermark_us): the watermark in force while bucket's rows arrive."""
+    buckets = (events.groupBy((F.unix_micros("arrival") / F.lit(batch_us)).cast("long").alias("bucket"))
+               .agg(F.max(F.unix_micros("event_time")).alias("max_us"))
+               .withColumn("block", (F.col("bucket") / F.lit(_BLOCK)).cast("long")))
+    earlier_in_block = (Window.partitionBy("block").orderBy("bucket")
+                        .rowsBetween(Window.unboundedPreceding, -1))
+    blocks = buckets.groupBy("block").agg(F.max("max_us").alias("block_max"))
+    earlier_blocks = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    block_prefix = blocks.select("block", F.max("block_max").over(earlier_blocks).alias("before_block"))
+    return (buckets.withColumn("before_in_block", F.max("max_us").over(earlier_in_block))
+            .join(block_prefix, "block")
+            .select("bucket", (F.greatest("before_in_block", "before_block") - F.lit(delay_us))
+                    .alias("watermark_us")))
+
+
+def late_drops(events: DataFrame, delay_us: int, batch_us: int, size: str = WINDOW) -> DataFrame:
+    """Events a watermark of ``delay_us`` drops, per window: ``window_start``,
+    ``dropped_events``, ``dropped_sessions``, ``max_lateness_s`` (how far past the
+    window end the event arrived)."""
+    marks = watermark_per_bucket(events, batch_us, delay_us)
+    windowed = events.select(
+        "session_id", "arrival", F.window("event_time", size).alias("w"),
+        (F.unix_micros("arrival") / F.lit(batch_us)).cast("long").alias("bucket"))
+    dropped = (windowed.join(marks, "bucket")
+               .where(F.unix_micros(F.col("w.end")) <= F.col("watermark_us")))
+    return (dropped.groupBy(F.col("w.start").alias("window_start"))
+            .agg(F.count("*").alias("dropped_events"),
+                 F.count_distinct("session_id").alias("dropped_sessions"),
+                 F.max(F.unix_micros("arrival") - F.unix_micros(F.col("w.end")))
+                 .alias("_late_us"))
+            .select("window_start", "dropped_events", "dropped_sessions",
+                    (F.col("_late_us") / F.lit(1_000_000.0)).alias("max_lateness_s")))
