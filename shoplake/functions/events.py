@@ -62,8 +62,12 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
         .when(event_time.isNull(), F.lit(BAD_TIMESTAMP))
     )
     fields = [ev[name].alias(name) for name, _ in EVENT_FIELDS if name != "timestamp"]
-    return decoded.select("*", *fields, event_time.alias("event_time"),
-                          reason.alias("reason")).drop("_ev")
+    # The decoded row leaves through a generator: a filter on ``reason`` then
+    # stays above it instead of being pushed below with the JSON parse
+    # copied into every condition, so each message is parsed once.
+    passthrough = [c for c in messages.columns]
+    packed = F.struct(*fields, event_time.alias("event_time"), reason.alias("reason"))
+    return decoded.select(*passthrough, F.inline(F.array(packed)))
 
 
 def encode_event(event_type: Column | None = None) -> Column:

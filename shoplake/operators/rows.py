@@ -16,14 +16,15 @@ from pyspark.sql import functions as F
 def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep one row per key: the one that is first in ``order_by``.
 
-    A grouped ``min`` over a struct led by the ordering fields: it combines
-    map-side, so a key repeated in a third of all rows still reaches the
-    shuffle as one row per map task. Null keys form one group.
+    A grouped ``min_by`` keyed on the ordering fields: it combines map-side,
+    so a key repeated in a third of all rows still reaches the shuffle as one
+    row per map task. Null keys form one group; ``order_by`` must identify a
+    row within its key.
     """
-    rest = [c for c in df.columns if c not in keys and c not in order_by]
-    packed = F.min(F.struct(*[F.col(c) for c in order_by], *[F.col(c) for c in rest]))
-    return (df.groupBy(*keys).agg(packed.alias("_first"))
-            .select(*keys, *[F.col("_first")[c].alias(c) for c in list(order_by) + rest])
+    rest = [c for c in df.columns if c not in keys]
+    first = F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in order_by]))
+    return (df.groupBy(*keys).agg(first.alias("_first"))
+            .select(*keys, *[F.col("_first")[c].alias(c) for c in rest])
             .select(*df.columns))
 
 
