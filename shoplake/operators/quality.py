@@ -91,14 +91,14 @@ def domain_counts(contract: TableContract, df: DataFrame) -> DataFrame:
 def kind_failures(contract: TableContract, df: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
     """Rows violating at least one rule of each check kind: (check_kind, failures).
 
-    ``tables`` supplies the parents of foreign keys.
+    One grouped pass over the primary key per table: the group size gives
+    the key check, and the same pass sums each row's rule flags, so the
+    table is shuffled once (after map-side combining). Foreign-key flags
+    come from joining the (usually tiny) set of orphan values, which the
+    adaptive planner broadcasts when it is small. ``tables`` supplies the
+    parents of foreign keys.
     """
     pk = contract.primary_key
-    pk_rows = (df.groupBy(*pk).agg(F.count("*").alias("n"))
-               .where((F.col("n") > 1) | _any([F.col(k).isNull() for k in pk]))
-               .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("failures"))
-               .select(F.lit("primary_key").alias("check_kind"), "failures"))
-
     flagged = df
     fk_flags = []
     for i, fk in enumerate(contract.foreign_keys):
@@ -111,8 +111,14 @@ def kind_failures(contract: TableContract, df: DataFrame, tables: dict[str, Data
     for _, rule, cond in domain_rules(contract, df):
         by_kind[rule].append(cond)
     by_kind["foreign_key"] = fk_flags
-    scan = flagged.agg(*[F.count_if(_any(by_kind[k])).alias(k) for k in CHECK_KINDS[1:]])
-    stacked = scan.select(F.inline(F.array(*[
+    kinds = CHECK_KINDS[1:]
+    per_key = (flagged.groupBy(*pk)
+               .agg(F.count(F.lit(1)).alias("_n"),
+                    *[F.count_if(_any(by_kind[k])).alias(k) for k in kinds]))
+    key_bad = (F.col("_n") > 1) | _any([F.col(k).isNull() for k in pk])
+    totals = per_key.agg(
+        F.coalesce(F.sum(F.when(key_bad, F.col("_n")).otherwise(0)), F.lit(0)).alias("primary_key"),
+        *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in kinds])
+    return totals.select(F.inline(F.array(*[
         F.struct(F.lit(k).alias("check_kind"), F.col(k).cast("bigint").alias("failures"))
-        for k in CHECK_KINDS[1:]])))
-    return pk_rows.unionByName(stacked)
+        for k in CHECK_KINDS])))
