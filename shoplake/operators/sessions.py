@@ -71,20 +71,40 @@ def bot_sessions(counts: DataFrame) -> DataFrame:
                  F.max("event_count").alias("max_event_count")))
 
 
-def gap_sessions(events: DataFrame, gap: str = "30 minutes",
-                 time_col: str = "event_time") -> DataFrame:
+def gap_sessions(events: DataFrame, gap: str = "30 minutes", time_col: str = "event_time",
+                 bucket_s: int = 60) -> DataFrame:
     """Split each session id's events wherever activity pauses for ``gap`` or more.
 
-    Spark's session windows merge overlapping [t, t + gap) intervals, which is
-    exactly this rule; with local merging enabled each map task first folds
-    its events into pieces, so a hot session id reaches the shuffle as a few
-    pieces rather than all its events.
+    Spark's session windows merge overlapping [t, t + gap) intervals, which
+    is exactly this rule, but in batch they bring all of a session id's
+    events to one task. So it runs in two phases: pieces are first formed
+    within (session, ``bucket_s``-second bucket) groups, so a hot session is
+    spread over as many tasks as it has active buckets; then each piece,
+    as the interval [first event, last event + gap), is merged with its
+    neighbours by a second session window with a per-row gap. The second
+    phase sees at most one piece per bucket of a session.
     """
-    return (events
-            .groupBy("session_id", F.session_window(time_col, gap).alias("s"))
-            .agg(F.count("*").alias("event_count"))
-            .select("session_id", F.col("s.start").alias("session_start"),
-                    F.col("s.end").alias("session_end"), "event_count"))
+    t = F.col(time_col)
+    step = F.expr(f"INTERVAL '{gap}'")
+
+    def window_len(first, last):
+        # Spark merges windows that touch, and a pause of exactly ``gap`` must
+        # split, so windows stop one microsecond short of last + gap.
+        us = F.unix_micros(last + step) - F.unix_micros(first) - F.lit(1)
+        return F.concat(us.cast("string"), F.lit(" microseconds"))
+
+    pieces = (events
+              .groupBy("session_id",
+                       F.floor(F.unix_micros(t) / F.lit(bucket_s * 1_000_000)).alias("_bucket"),
+                       F.session_window(t, window_len(t, t)).alias("_s"))
+              .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_first"), F.max(t).alias("_last")))
+    merged = (pieces
+              .groupBy("session_id", F.session_window(
+                  F.col("_first"), window_len(F.col("_first"), F.col("_last"))).alias("s"))
+              .agg(F.sum("_n").alias("event_count")))
+    return merged.select("session_id", F.col("s.start").alias("session_start"),
+                         (F.col("s.end") + F.expr("INTERVAL '1 microsecond'")).alias("session_end"),
+                         "event_count")
 
 
 def active_sessions(events: DataFrame, size: str = WINDOW, lg_config_k: int = 12,
