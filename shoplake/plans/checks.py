@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.contracts import BY_NAME, DATA_TESTS, TABLES
+from shoplake.contracts import BY_NAME, DATA_TESTS, MONEY, PRODUCT_NUMBERS, TABLES
 from shoplake.operators import quality
 from shoplake.plans.prepare import stage
 from shoplake.sources.landing import read_landing, read_table
@@ -193,3 +193,28 @@ def data_tests_sql(table: dict[str, str] | None = None) -> str:
 
 
 RAW_QUALITY_REPORT_SQL = data_tests_sql()
+
+
+def _domain_sql_conditions(t) -> list[tuple[str, str, str]]:
+    raw = {new: old for old, new in t.renames.items()}
+    out = []
+    for c in t.columns:
+        src = raw.get(c.name, c.name)
+        if t.is_required(c.name):
+            out.append((c.name, "required", f"{src} IS NULL"))
+        if c.width is not None:
+            out.append((c.name, "width", f"length({src}) > {c.width}"))
+        if c.name in PRODUCT_NUMBERS:
+            out.append((c.name, "int_range",
+                        f"{src} IS NOT NULL AND (isnan({src}) OR {src} <> floor({src}) "
+                        f"OR {src} < -2147483648 OR {src} > 2147483647)"))
+        if c.type == MONEY:
+            out.append((c.name, "money", f"{src} IS NOT NULL AND "
+                        f"try_cast(CAST({src} AS VARCHAR) AS DECIMAL(10,2)) IS NULL"))
+    return out
+
+
+DOMAIN_VIOLATIONS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t.name}' AS table_name, '{col}' AS column_name, '{rule}' AS rule, "
+    f"count(*) FILTER (WHERE {cond}) AS rows FROM raw_{t.name}"
+    for t in TABLES for col, rule, cond in _domain_sql_conditions(t)) + "\n) WHERE rows > 0"

@@ -8,13 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job here is written for: adaptive execution re-plans joins
-# from measured sizes, splits skewed partitions and coalesces small ones.
+# from measured sizes, splits skewed partitions and coalesces small ones;
+# streaming state lives in RocksDB (spills to local disk, incremental
+# changelog checkpoints) rather than on the JVM heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 

@@ -24,6 +24,7 @@ CASES = [
     (checks.foreign_key_violations, checks.FOREIGN_KEY_VIOLATIONS_SQL),
     (checks.primary_key_violations, checks.PRIMARY_KEY_VIOLATIONS_SQL),
     (checks.not_null_violations, checks.NOT_NULL_VIOLATIONS_SQL),
+    (checks.domain_violations, checks.DOMAIN_VIOLATIONS_SQL),
     (checks.raw_quality_report, checks.RAW_QUALITY_REPORT_SQL),
 ]
 
