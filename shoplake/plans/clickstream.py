@@ -103,7 +103,7 @@ def active_sessions_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 DECODED_CLICK_EVENTS_CTE = r"""
 WITH msg AS (
-  SELECT "partition", "offset", "timestamp" AS arrival, value,
+  SELECT "partition", "offset", timezone('UTC', "timestamp") AS arrival, value,
          CASE WHEN json_valid(value) THEN value END AS txt
   FROM click_messages
 ), obj AS (
@@ -113,7 +113,7 @@ WITH msg AS (
   SELECT *, j->>'session_id' AS session_id, j->>'event_type' AS event_type,
          CASE WHEN regexp_full_match(j->>'timestamp',
               '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})')
-              THEN try_cast(j->>'timestamp' AS TIMESTAMPTZ) END AS event_time
+              THEN timezone('UTC', try_cast(j->>'timestamp' AS TIMESTAMPTZ)) END AS event_time
   FROM obj
 ), classified AS (
   SELECT *, CASE WHEN j IS NULL THEN 'malformed'
@@ -129,7 +129,7 @@ WITH msg AS (
          try_cast(j->>'quantity' AS INTEGER) AS quantity
   FROM classified WHERE reason IS NULL
 ), windowed AS (
-  SELECT *, to_timestamp((floor(epoch_us(event_time) / 30000000) * 30)::BIGINT) AS window_start
+  SELECT *, make_timestamp((floor(epoch_us(event_time) / 30000000) * 30000000)::BIGINT) AS window_start
   FROM events
 )
 """
