@@ -50,26 +50,52 @@ class ParquetTables:
         return spark.read.parquet(self.path(name))
 
 
-def check_before_load(landing: dict[str, DataFrame]) -> None:
+# Staged tables that need a shuffle; they are written once per load and read
+# back by both the constraint gate and the final write.
+SHUFFLED_STAGES = ("category_translation", "order_reviews")
+
+
+def check_before_load(staged: dict[str, DataFrame]) -> None:
     """Raise :class:`LoadRejected` if any prepared table violates a constraint.
 
     The 48-row gate report is the only thing brought to the driver.
     """
-    report = gate_report(stage(landing)).where(~F.col("passes")).collect()
+    report = gate_report(staged).where(~F.col("passes")).collect()
     if report:
         raise LoadRejected([(r.table_name, r.check_kind, r.failures) for r in report])
 
 
-def load_tables(spark: SparkSession, landing: dict[str, DataFrame], target) -> DataFrame:
+def prepare(spark: SparkSession, landing: dict[str, DataFrame], work_dir: str,
+            observations: dict[str, Observation]) -> dict[str, DataFrame]:
+    """Stage the landing tables, materialising the shuffled stages under ``work_dir``.
+
+    The deduplicated reviews and the patched lookup are written once as
+    Parquet and read back, so the gate and the write do not each repeat
+    their shuffles. The other tables are narrow projections of their scans.
+    """
+    staged = stage(landing, observations)
+    for name in SHUFFLED_STAGES:
+        path = f"{work_dir}/{name}"
+        write_replacing(staged[name], path)
+        staged[name] = spark.read.parquet(path)
+    return staged
+
+
+def load_tables(spark: SparkSession, landing: dict[str, DataFrame], target,
+                work_dir: str | None = None) -> DataFrame:
     """Gate, conform and write the eight tables to ``target``; return the audit.
 
     ``target`` is any object with ``replace_all(tables) -> {name: rows}``
-    (Parquet folders, a JDBC database). A rerun on the same input leaves the
-    same tables and returns the same audit.
+    (Parquet folders, a JDBC database). Intermediate stages go to
+    ``work_dir`` (default: a fresh folder under the session's shared
+    folder). A rerun on the same input leaves the same tables and returns
+    the same audit; if any check fails nothing is written to ``target``.
     """
-    check_before_load(landing)
+    work_dir = work_dir or new_run_dir(spark, "prepare")
     obs = {"reviews_in": Observation("reviews_in"), "keys_patched": Observation("keys_patched")}
-    written = target.replace_all(conform_all(stage(landing, obs)))
+    staged = prepare(spark, landing, work_dir, obs)
+    check_before_load(staged)
+    written = target.replace_all(conform_all(staged))
     reviews_in = int(obs["reviews_in"].get["rows"])
     patched = int(obs["keys_patched"].get["rows"])
     rows = [(name, written[name],
