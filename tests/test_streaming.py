@@ -150,3 +150,15 @@ def test_late_drops_match_a_brute_force_replay(spark):
     got = {int((r.window_start - T0.replace(tzinfo=None)).total_seconds()): r.dropped_events
            for r in late_drops(df, delay * 1_000_000, batch * 1_000_000).collect()}
     assert got == expected and expected
+
+
+def test_sessionizer_stream_on_odd_rows(spark, odd_dir, duck_odd):
+    assert_same(streams.clickstream_sessionizer_stream(spark, odd_dir), duck_odd,
+                clickstream.SESSION_SUMMARY_SQL)
+
+
+def test_republish_on_odd_rows(spark, odd_dir):
+    streamed = spark_rows(streams.republish_click_stream(spark, odd_dir))[1]
+    batch = spark_rows(clickstream.publish_click_events(spark, odd_dir))[1]
+    assert [(p, o, json.loads(v)) for p, o, v in streamed] == \
+        [(p, o, json.loads(v)) for p, o, v in batch]
