@@ -10,8 +10,11 @@ from pyspark.sql import SparkSession
 # Settings every job here is written for: adaptive execution re-plans joins
 # from measured sizes, splits skewed partitions and coalesces small ones;
 # streaming state lives in RocksDB (spills to local disk, incremental
-# changelog checkpoints) rather than on the JVM heap.
+# changelog checkpoints) rather than on the JVM heap. Capturing the Python
+# call site of every column expression (for error messages) costs extra JVM
+# round trips per call, which adds seconds to building the larger plans here.
 RECOMMENDED_CONF = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
