@@ -83,12 +83,12 @@ class Sessionizer:
         return self.spark.readStream.schema(CONTROL_SCHEMA).parquet(self.control_dir)
 
     def start(self, messages: DataFrame, available_now: bool = True,
-              processing_time: str | None = None) -> list[StreamingQuery]:
-        """Start the summary query and the rejects query over ``messages``."""
+              processing_time: str | None = None,
+              with_rejects: bool = True) -> list[StreamingQuery]:
+        """Start the summary query and (unless told not to) the rejects query."""
         self._ensure_control()
         events = with_heartbeats(event_stream(messages, self.strict), self.control())
         summaries = summary_stream(events, self.delay, self.size, self.threshold)
-        rejects = reject_stream(messages)
 
         def launch(df, path, name):
             w = (df.writeStream.format("parquet").outputMode("append")
@@ -96,12 +96,14 @@ class Sessionizer:
             w = w.trigger(availableNow=True) if available_now else \
                 w.trigger(processingTime=processing_time or "5 seconds")
             return w.start()
-        return [launch(summaries, self.summaries_dir, "summaries"),
-                launch(rejects, self.rejects_dir, "rejects")]
+        queries = [launch(summaries, self.summaries_dir, "summaries")]
+        if with_rejects:
+            queries.append(launch(reject_stream(messages), self.rejects_dir, "rejects"))
+        return queries
 
-    def run_available(self, messages: DataFrame) -> None:
+    def run_available(self, messages: DataFrame, with_rejects: bool = True) -> None:
         """Process everything available now, then stop (resumable from the checkpoint)."""
-        for q in self.start(messages, available_now=True):
+        for q in self.start(messages, available_now=True, with_rejects=with_rejects):
             q.awaitTermination()
 
     def _ensure_control(self) -> None:
@@ -113,10 +115,11 @@ class Sessionizer:
 
         After a flush the watermark is in the far future, so this
         checkpoint accepts no further events; a new input starts afresh.
+        Rejects need no flush: they are written as their batches run.
         """
         self.spark.createDataFrame([(_FAR_FUTURE,)], CONTROL_SCHEMA) \
             .write.mode("append").parquet(self.control_dir)
-        self.run_available(messages)
+        self.run_available(messages, with_rejects=False)
 
     def summaries(self) -> DataFrame:
         return self.spark.read.parquet(self.summaries_dir)
