@@ -31,6 +31,9 @@ def fallback_rows(products: DataFrame, lookup: DataFrame) -> DataFrame:
 
 def dedup_reviews(reviews: DataFrame) -> DataFrame:
     """First row per review id in file order (files by path, then row position)."""
+    if not set(POSITION) <= set(reviews.columns):
+        raise ValueError("reviews need _file and _row positions to tell which copy came first; "
+                         "read them with read_landing or read_landing_csv")
     return first_per_key(reviews, ["review_id"], list(POSITION))
 
 
