@@ -65,6 +65,24 @@ def snapshot(spark: SparkSession, lake: Lake, names=TABLE_NAMES) -> DataFrame:
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 
+def file_layout(spark: SparkSession, lake: Lake, names=TABLE_NAMES) -> DataFrame:
+    """Files, rows and bytes per bronze table, from the files' own metadata.
+
+    Rows are first reduced per file (map-side), then per table, so the
+    report costs one scan of each table's row-group metadata and row counts.
+    """
+    per_file = _union([
+        spark.read.parquet(lake.bronze(n))
+        .select(F.lit(n).alias("table_name"), F.col("_metadata.file_path").alias("file"),
+                F.col("_metadata.file_size").alias("bytes"))
+        .groupBy("table_name", "file").agg(F.count(F.lit(1)).alias("rows"), F.max("bytes").alias("bytes"))
+        for n in names])
+    return (per_file.groupBy("table_name")
+            .agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows"),
+                 F.sum("bytes").alias("total_bytes"), F.min("bytes").alias("smallest_file_bytes"),
+                 F.max("bytes").alias("largest_file_bytes")))
+
+
 def register_lake(spark: SparkSession, lake: Lake, names=TABLE_NAMES) -> DataFrame:
     """Register each bronze folder as ``curated.<table>``; row counts by name."""
     ensure_namespace(spark, LAKE_NAMESPACE, lake.namespace_dir(LAKE_NAMESPACE))
@@ -170,6 +188,13 @@ def bronze_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return snapshot(spark, _loaded(spark, tables_dir))
 
 
+def bronze_file_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load and snapshot, then report the bronze folders' file counts and sizes."""
+    lake = _loaded(spark, tables_dir)
+    snapshot(spark, lake)
+    return file_layout(spark, lake)
+
+
 def register_lake_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load, snapshot, then register the bronze folders; row counts by table name."""
     lake = _loaded(spark, tables_dir)

@@ -70,3 +70,12 @@ def test_source_schemas_lists_declared_columns(spark, sf_dir):
     assert ("order_items", "order_item_id") in not_null
     assert ("orders", "order_status") not in not_null
     assert spark.table("raw.source_schemas").count() == 47
+
+
+def test_bronze_file_layout_reports_every_row_and_few_files(spark, sf_dir):
+    audit = {r.table_name: r.rows_loaded for r in load.load_dataset(spark, sf_dir).collect()}
+    layout = {r.table_name: r for r in lake.bronze_file_layout(spark, sf_dir).collect()}
+    assert set(layout) == set(TABLE_NAMES)
+    for name, r in layout.items():
+        assert r.rows == audit[name]
+        assert r.files <= 8 and r.smallest_file_bytes > 0
