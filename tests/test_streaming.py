@@ -90,6 +90,7 @@ def test_stream_equals_batch_on_edge_cases(spark, edge_job):
 
 def test_strict_mode_stops_on_a_bad_message(spark):
     root = new_run_dir(spark, "strict")
+    # made-up messages for the test: one event and one deliberately cut-off record
     messages(spark, [event("a", 1), "{oops"]).write.parquet(f"{root}/incoming")
     job = Sessionizer(spark, f"{root}/s", f"{root}/r", f"{root}/c", f"{root}/ctl",
                       delay="1 hour", strict=True)
