@@ -195,8 +195,8 @@ def data_tests_sql(table: dict[str, str] | None = None) -> str:
 RAW_QUALITY_REPORT_SQL = data_tests_sql()
 
 
-def _domain_sql_conditions(t) -> list[tuple[str, str, str]]:
-    raw = {new: old for old, new in t.renames.items()}
+def _domain_sql_conditions(t, renamed: bool = False) -> list[tuple[str, str, str]]:
+    raw = {} if renamed else {new: old for old, new in t.renames.items()}
     out = []
     for c in t.columns:
         src = raw.get(c.name, c.name)
@@ -218,3 +218,44 @@ DOMAIN_VIOLATIONS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     f"SELECT '{t.name}' AS table_name, '{col}' AS column_name, '{rule}' AS rule, "
     f"count(*) FILTER (WHERE {cond}) AS rows FROM raw_{t.name}"
     for t in TABLES for col, rule, cond in _domain_sql_conditions(t)) + "\n) WHERE rows > 0"
+
+
+def _staged_tables_cte() -> str:
+    """The staged tables (renamed, patched, deduplicated, values as they arrived)."""
+    from shoplake.plans.cleaning import (
+        PATCHED_CATEGORY_TRANSLATION_SQL, RENAME_PRODUCT_HEADERS_SQL, REVIEWS_IN_FILE_ORDER_CTE,
+    )
+    reviews = REVIEWS_IN_FILE_ORDER_CTE.strip().removeprefix("WITH ").strip()
+    return (f"WITH {reviews},\n"
+            "customers AS (SELECT * FROM raw_customers),\n"
+            "sellers AS (SELECT * FROM raw_sellers),\n"
+            f"category_translation AS ({PATCHED_CATEGORY_TRANSLATION_SQL}),\n"
+            f"products AS ({RENAME_PRODUCT_HEADERS_SQL}),\n"
+            "orders AS (SELECT * FROM raw_orders),\n"
+            "order_items AS (SELECT * FROM raw_order_items),\n"
+            "order_payments AS (SELECT * FROM raw_order_payments),\n"
+            "order_reviews AS (SELECT * EXCLUDE (pos, occurrence) FROM numbered WHERE occurrence = 1)\n")
+
+
+def _gate_sql_rows(t) -> list[str]:
+    conds = {"required": [], "width": [], "int_range": [], "money": []}
+    for _, rule, cond in _domain_sql_conditions(t, renamed=True):
+        conds[rule].append(cond)
+    fk = [f"({f.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {f.parent} p "
+          f"WHERE p.{f.parent_column} = x.{f.column}))" for f in t.foreign_keys]
+    keys = ", ".join(t.primary_key)
+    null_part = " OR ".join(f"{k} IS NULL" for k in t.primary_key)
+    rows = [f"SELECT '{t.name}' AS table_name, 'primary_key' AS check_kind, "
+            f"coalesce(sum(n), 0)::BIGINT AS failures FROM (SELECT count(*) AS n, "
+            f"bool_or({null_part}) AS np FROM {t.name} GROUP BY {keys}) WHERE n > 1 OR np"]
+    for kind, cs in [("foreign_key", fk), ("required", conds["required"]), ("width", conds["width"]),
+                     ("int_range", conds["int_range"]), ("money", conds["money"])]:
+        cond = " OR ".join(f"({c})" for c in cs) if cs else "false"
+        rows.append(f"SELECT '{t.name}', '{kind}', count(*) FILTER (WHERE {cond})::BIGINT "
+                    f"FROM {t.name} x")
+    return rows
+
+
+LOAD_GATE_SQL = _staged_tables_cte() + (
+    "SELECT table_name, check_kind, failures, failures = 0 AS passes FROM (\n"
+    + "\nUNION ALL\n".join(r for t in TABLES for r in _gate_sql_rows(t)) + ")")
