@@ -163,3 +163,21 @@ def test_republish_on_odd_rows(spark, odd_dir):
     batch = spark_rows(clickstream.publish_click_events(spark, odd_dir))[1]
     assert [(p, o, json.loads(v)) for p, o, v in streamed] == \
         [(p, o, json.loads(v)) for p, o, v in batch]
+
+
+def test_late_drops_predict_what_the_streaming_watermark_drops(spark):
+    # made-up events, one message per 10-second arrival batch: (session, event second)
+    plan = [("a", 100), ("b", 200), ("c", 150), ("d", 205), ("e", 185), ("f", 300), ("g", 10)]
+    root = new_run_dir(spark, "late")
+    job = Sessionizer(spark, f"{root}/s", f"{root}/r", f"{root}/c", f"{root}/ctl",
+                      delay="10 seconds")
+    for k, (s, sec) in enumerate(plan):
+        messages(spark, [event(s, sec)], k, 10 * k).coalesce(1) \
+            .write.mode("append").parquet(f"{root}/in")
+        job.run_available(read_message_files(spark, f"{root}/in"))   # one batch per file
+    job.flush(read_message_files(spark, f"{root}/in"))
+    kept = {r.session_id for r in job.summaries().collect()}
+    events = valid_events(spark.read.parquet(f"{root}/in"))
+    predicted = late_drops(events, 10_000_000, 10_000_000)
+    assert sum(r.dropped_events for r in predicted.collect()) == len(plan) - len(kept)
+    assert kept == {"a", "b", "d", "e", "f"}
