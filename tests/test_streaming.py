@@ -181,3 +181,15 @@ def test_late_drops_predict_what_the_streaming_watermark_drops(spark):
     predicted = late_drops(events, 10_000_000, 10_000_000)
     assert sum(r.dropped_events for r in predicted.collect()) == len(plan) - len(kept)
     assert kept == {"a", "b", "d", "e", "f"}
+
+
+def test_processing_time_windows_count_every_event_once(spark, data_small):
+    from pyspark.sql import functions as F
+
+    out = streams.sessionizer_processing_time(spark, data_small)
+    got = {r.session_id: r.n for r in out.groupBy("session_id").agg(F.sum("event_count").alias("n")).collect()}
+    from shoplake.sources.landing import read_click_messages
+    expected = {r.session_id: r.n for r in valid_events(read_click_messages(spark, data_small))
+                .groupBy("session_id").agg(F.count(F.lit(1)).alias("n")).collect()}
+    assert got == expected
+    assert set(r.status for r in out.collect()) <= {"normal", "SUSPICIOUS (bot-like)"}
