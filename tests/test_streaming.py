@@ -193,3 +193,14 @@ def test_processing_time_windows_count_every_event_once(spark, data_small):
                 .groupBy("session_id").agg(F.count(F.lit(1)).alias("n")).collect()}
     assert got == expected
     assert set(r.status for r in out.collect()) <= {"normal", "SUSPICIOUS (bot-like)"}
+
+
+def test_republisher_rejects_equal_batch_rejects(spark, sf_dir):
+    from shoplake.streaming.republish import Republisher
+
+    root = new_run_dir(spark, "republish-rejects")
+    job = Republisher(spark, f"{root}/out", f"{root}/rejects", f"{root}/checkpoints")
+    job.run_available(streams.replayed_topic(spark, sf_dir))
+    job.run_available(streams.replayed_topic(spark, sf_dir))   # a restart adds nothing
+    assert spark_rows(job.rejects()) == spark_rows(clickstream.click_rejects(spark, sf_dir))
+    assert job.published().count() == clickstream.decode_click_events(spark, sf_dir).count()
