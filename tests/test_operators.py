@@ -143,3 +143,21 @@ def test_gap_sessions_across_bucket_edges(spark):
                  for r in gap_sessions(df, "30 minutes", bucket_s=60).collect())
     expected = _brute_gap(sorted(times + [times[3]]), gap)
     assert got == expected
+
+
+def test_search_event_encodes_only_its_own_keys(spark):
+    import json
+
+    from shoplake.functions.events import encode_event
+
+    # made-up event for the test: a search that also carries a product and a quantity
+    row = spark.createDataFrame(
+        [("e1", "search", "c1", "s1", dt.datetime(2025, 11, 1, 0, 0, 1), "ua", "10.0.0.1",
+          "p1", "café ☕", 2)],
+        "event_id string, event_type string, customer_id string, session_id string, "
+        "event_time timestamp, user_agent string, ip_address string, product_id string, "
+        "search_query string, quantity int").select(encode_event().alias("v")).first()
+    body = json.loads(row.v)
+    assert body["search_query"] == "café ☕"
+    assert "product_id" not in body and "quantity" not in body
+    assert body["timestamp"] == "2025-11-01T00:00:01.000000+00:00"
