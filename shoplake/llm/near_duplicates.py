@@ -197,3 +197,15 @@ def near_duplicates(df: DataFrame, similarity: float = 0.8, recall: float = 0.99
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies among all documents, with each document's number of links."""
     return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+
+
+def keep_first(df: DataFrame, similarity: float = 0.8) -> DataFrame:
+    """One row of each group of near copies: the one with the smallest ``doc_id``.
+
+    Rows with the same id and text are copies, of which one stays; a row without words is in
+    no group and stays. All columns pass through.
+    """
+    groups = near_duplicates(df, similarity)
+    first = groups.where("n_words = 0 or doc_id <=> group_id").select(F.col("doc_id").alias("first")).distinct()
+    return (df.join(first, F.col("doc_id").eqNullSafe(F.col("first"))).drop("first")
+            .dropDuplicates(["doc_id", "text"]))
