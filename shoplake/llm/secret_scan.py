@@ -40,8 +40,9 @@ RULES = (
 
 def trigram_index(df: DataFrame, wanted: set[str], id_column: str, text_column: str) -> DataFrame:
     """Postings (``trigram``, ``id``) of the wanted trigrams, letter case aside."""
-    low = F.lower(text_column)
-    found = F.array_compact(F.array(*(F.when(low.contains(t), F.lit(t)) for t in sorted(wanted))))
+    # As a lambda's argument the lower-case text is made once, not once for each trigram.
+    found = F.transform(F.array(F.lower(text_column)), lambda low: F.array_compact(F.array(
+        *(F.when(low.contains(t), F.lit(t)) for t in sorted(wanted)))))[0]
     return df.select(F.explode(found).alias("trigram"), F.col(id_column).alias("id"))
 
 
