@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shoplake.llm import near_duplicates, pieces, quality_rules
+from shoplake.llm import mixing, near_duplicates, pieces, quality_rules, secret_scan
 from shoplake.session import new_run_dir
 
 
@@ -26,6 +26,16 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     return near_duplicates.keep_first(docs)
 
 
+def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Replace credentials in the texts; every document stays."""
+    return secret_scan.without_secrets(docs)
+
+
+def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Put documents in training order; those of small sources may come up to twice, none is dropped."""
+    return mixing.mixed_documents(docs)
+
+
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Turn every text into token ids; the model is the one that TOKENIZER_DIR holds."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -35,6 +45,8 @@ def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", keep_content),
     ("near duplicates", keep_one_of_each_group),
+    ("secrets", mask_secrets),
+    ("source mix", mix_sources),
     ("token ids", encode),
 ]
 
