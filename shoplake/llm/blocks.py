@@ -34,17 +34,22 @@ def whole_groups(batches: Iterator[pa.RecordBatch], keys: list[str], most: int)
             new[1:] |= values[1:] != values[:-1]
         return np.flatnonzero(new)
 
+    def pieces() -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = max(1, int(len(batch) * most / 2 / max(1, batch.nbytes)))
+            yield from (batch.slice(at, rows) for at in range(0, len(batch), rows))
+
     size = 0
-    for batch in batches:
+    for batch in pieces():
         held.append(batch)
-        size += batch.get_total_buffer_size()
+        size += batch.nbytes
         if size >= most:
             table = pa.Table.from_batches(held)
             at = starts(table)
             if len(at) > 1:
                 yield table.slice(0, at[-1]), at
                 table = table.slice(at[-1]).take(np.arange(len(table) - at[-1]))
-            held, size = table.to_batches(), 0
+            held, size = table.to_batches(), table.nbytes
     if held and (table := pa.Table.from_batches(held)).num_rows:
         yield table, np.append(starts(table), len(table))
 

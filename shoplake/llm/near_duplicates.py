@@ -22,7 +22,7 @@ from shoplake.llm.texts import BASE, Words, grams, map_texts, mixed, words_of
 from shoplake.session import new_run_dir
 
 RUN = 5
-BLOCK_ROWS, BLOCK_WORDS = 1500, 2_000_000
+BLOCK_ROWS, BLOCK_WORDS = 600, 500_000
 
 
 def bands_for(similarity: float, recall: float, false_share: float = 0.2) -> tuple[int, int]:
@@ -94,15 +94,15 @@ def alike(keys: np.ndarray, at: np.ndarray, similarity: float) -> np.ndarray:
     keys, doc = keys[order], doc[order]
     new = np.append(True, (keys[1:] != keys[:-1]) | (doc[1:] != doc[:-1]))
     keys, doc = keys[new], doc[new]
-    size = np.bincount(doc, minlength=n).astype(np.float64)
+    size = np.bincount(doc, minlength=n)
     start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
     held = np.diff(np.append(start, len(keys)))
     shared = held > 1
     column, doc = np.repeat(np.arange(shared.sum()), held[shared]), gather(doc, start[shared], held[shared])
-    common = np.zeros((n, n))
-    for first in range(0, int(shared.sum()), 4096):
-        a, b = np.searchsorted(column, (first, first + 4096))
-        part = np.zeros((n, min(4096, int(shared.sum()) - first)), np.float32)
+    common = np.zeros((n, n), np.float32)
+    for first in range(0, int(shared.sum()), 2048):
+        a, b = np.searchsorted(column, (first, first + 2048))
+        part = np.zeros((n, min(2048, int(shared.sum()) - first)), np.float32)
         part[doc[a:b], column[a:b] - first] = 1
         common += part @ part.T
     return common / np.maximum(size[:, None] + size - common, 1) >= similarity
@@ -110,7 +110,7 @@ def alike(keys: np.ndarray, at: np.ndarray, similarity: float) -> np.ndarray:
 
 def links_in_groups(batches: Iterator[pa.RecordBatch], similarity: float) -> Iterator[pa.RecordBatch]:
     """For each member of a block pair: how many documents it links to here, and its star's centre."""
-    for table, ends in whole_groups(batches, ["bucket", "low", "high"], 16 << 20):
+    for table, ends in whole_groups(batches, ["bucket", "low", "high"], 2 << 20):
         keys, at = runs_of(words_of(table["text"].combine_chunks()))
         names, copies = table["class"].to_numpy(), table["copies"].to_numpy()
         own, low, high = (table[c].to_numpy() for c in ("own", "low", "high"))

@@ -91,7 +91,7 @@ def vectors_of(column: pa.Array) -> np.ndarray:
 
 def links_in_cells(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     """For visitors and residents of a block pair: the visitors' links, and each one's star centre."""
-    for table, ends in whole_groups(batches, ["cell", "low", "high"], 8 << 20):
+    for table, ends in whole_groups(batches, ["cell", "low", "high"], 2 << 20):
         vectors = unit(vectors_of(table["vector"].combine_chunks()))
         keys, copies = table["key"].to_numpy(), table["copies"].to_numpy()
         visitor = table["visitor"].to_numpy()

@@ -22,7 +22,7 @@ from shoplake.llm.texts import RunHashes, map_texts, text_bytes
 from shoplake.session import new_run_dir
 
 #: Contexts of one anchor that go into one shard.
-SHARD_ROWS = 4000
+SHARD_ROWS = 2000
 
 
 def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
@@ -31,8 +31,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     width, count = length - half + 1, n - length + 1
     if count < 1:
         return (np.zeros(0, np.int64),) * 4
-    runs = RunHashes(data)
-    h = (runs.prefix[half:] - runs.prefix[:-half]) * runs.down[: n - half + 1]
+    h = RunHashes(data).windows(half)
     low = np.uint64((1 << n.bit_length()) - 1)
     h = (h & ~low) | np.arange(len(h), dtype=np.uint64)  # among equals, the leftmost is least
     rows = np.full((-(-len(h) // width) + 1, width), ~np.uint64(0))
@@ -67,7 +66,7 @@ def scan(df: DataFrame, length: int) -> DataFrame:
 def compare(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Starts of strings that occur twice in a shard, as spans. Of an anchor with several shards,
     one start of each different string comes too, with the string's hash, for the other shards."""
-    for table, _ in whole_groups(batches, ["key", "shard"], 3 << 20):
+    for table, _ in whole_groups(batches, ["key", "shard"], 1 << 20):
         data, ends = text_bytes(table["bytes"].combine_chunks().cast(pa.large_binary()).view(pa.large_string()))
         starts, ends = ends[:-1], ends[1:]
         end_of, row = np.repeat(ends, ends - starts), np.repeat(np.arange(len(table)), ends - starts)

@@ -61,31 +61,42 @@ def mixed(h: np.ndarray) -> np.ndarray:
 
 
 BASE = 0x9E3779B97F4A7C15
+INVERSE = pow(BASE, -1, 1 << 64)
 BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(BASE))
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    def up(x: int) -> np.ndarray:
-        out = np.full(size, x, np.uint64)
-        out[0] = 1
-        return np.multiply.accumulate(out)
+@lru_cache(maxsize=4)
+def _steps(factor: int, size: int) -> np.ndarray:
+    out = np.full(size, factor, np.uint64)
+    out[0] = 1
+    return np.multiply.accumulate(out)
 
-    return up(BASE), up(pow(BASE, -1, 1 << 64))
+
+def powers(base: int, n: int) -> np.ndarray:
+    """``base`` to the powers 0 to n - 1, from two short tables."""
+    high = _steps(pow(base, 1 << 16, 1 << 64), 1 << max(4, (n >> 16).bit_length()))[: (n >> 16) + 1]
+    return (high[:, None] * _steps(base, 1 << 16)).reshape(-1)[:n] if n > 1 << 16 else _steps(base, 1 << 16)[:n]
 
 
 class RunHashes:
     """64-bit hashes of any byte ranges of ``data``: equal ranges, equal hashes."""
 
     def __init__(self, data: np.ndarray) -> None:
-        self.up, self.down = _powers(1 << max(16, int(len(data)).bit_length()))
         self.prefix = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(BYTE_VALUES[data] * self.up[: len(data)], out=self.prefix[1:])
+        np.cumsum(BYTE_VALUES[data] * powers(BASE, len(data)), out=self.prefix[1:])
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        h = (self.prefix[ends] - self.prefix[starts]) * self.down[starts]
+        h = self.prefix[ends] - self.prefix[starts]
+        if len(starts):
+            low, high = _steps(INVERSE, 1 << 16), pow(INVERSE, 1 << 16, 1 << 64)
+            h *= low[starts & 0xFFFF] * _steps(high, 1 << max(4, (len(self.prefix) >> 16).bit_length()))[starts >> 16]
         return mixed(h + (ends - starts).astype(np.uint64))
 
+    def windows(self, size: int) -> np.ndarray:
+        """Unmixed hashes of all ranges of ``size`` bytes."""
+        h = self.prefix[size:] - self.prefix[:-size]
+        return h * powers(INVERSE, len(h))
+
 
 BLANK = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 
