@@ -135,8 +135,10 @@ def without_repeats(df: DataFrame, length: int = 400, id_column: str = "doc_id",
         return spark.read.parquet(f"{folder}/{name}")
 
     found = written("anchors", scan(rows, length))
-    keys = (found.groupBy("key").agg(F.count("*").alias("n"), F.min("context").alias("a"), F.max("context").alias("b"))
-            .where("n > 1").select("key", (F.col("a") != F.col("b")).alias("mixed")))
+    # Written first: a join straight after the count could not split a frequent key's rows.
+    keys = written("keys", found.groupBy("key").agg(
+        F.count("*").alias("n"), F.min("context").alias("a"), F.max("context").alias("b"))
+        .where("n > 1").select("key", (F.col("a") != F.col("b")).alias("mixed")))
     again = written("again", found.join(keys, "key"))
     mixed = again.where("mixed")
     contexts = written("contexts", mixed.groupBy("key", "context").agg(
