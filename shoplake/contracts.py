@@ -122,7 +122,7 @@ ORDER_PAYMENTS = TableContract(
 
 ORDER_REVIEWS = TableContract(
     "order_reviews",
-    (_c("review_id", width=32), _c("order_id", width=32, required=True),
+    (_c("review_id", width=32), _c("order_id", width=32),
      _c("review_score", INT), _c("review_comment_title"), _c("review_comment_message"),
      _c("review_creation_date", TS), _c("review_answer_timestamp", TS)),
     ("review_id",),
@@ -180,7 +180,7 @@ PRODUCT_EVENT_TYPES = ("page_view", "add_to_cart", "remove_from_cart", "checkout
 SEARCH_EVENT_TYPES = ("search",)
 QUANTITY_EVENT_TYPES = ("add_to_cart", "checkout")
 
-BOT_THRESHOLD = 5                 # more events than this in one window looks automated
+BOT_THRESHOLD = 5
 WINDOW = "30 seconds"
 SUSPICIOUS = "SUSPICIOUS (bot-like)"
 NORMAL = "normal"

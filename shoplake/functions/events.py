@@ -9,9 +9,8 @@ from pyspark.sql import types as T
 from shoplake.contracts import (
     EVENT_FIELDS, PRODUCT_EVENT_TYPES, QUANTITY_EVENT_TYPES, SEARCH_EVENT_TYPES,
 )
-from shoplake.functions.timestamps import format_utc_instant, parse_instant
+from shoplake.functions.timestamps import UTC_INSTANTS, parse_instant
 
-CORRUPT = "_corrupt_record"
 _JSON_SPACE = " \t\r\n"
 
 # Reject reasons, in the order they are tested.
@@ -26,17 +25,8 @@ EVENT_COLUMNS = [
 ]
 
 
-def event_schema(with_corrupt: bool = True) -> T.StructType:
-    fields = [T.StructField(name, T.IntegerType() if t == "int" else T.StringType())
-              for name, t in EVENT_FIELDS]
-    if with_corrupt:
-        fields.append(T.StructField(CORRUPT, T.StringType()))
-    return T.StructType(fields)
-
-
-def _looks_like_object(value: Column) -> Column:
-    trimmed = F.btrim(value, F.lit(_JSON_SPACE))
-    return trimmed.startswith("{") & trimmed.endswith("}")
+# Read as text, so that an odd quantity does not make its whole message undecodable.
+MESSAGE_TYPE = T.ArrayType(T.StructType([T.StructField(name, T.StringType()) for name, _ in EVENT_FIELDS]))
 
 
 def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
@@ -48,20 +38,19 @@ def decode_messages(messages: DataFrame, value_col: str = "value") -> DataFrame:
     this one frame, so no message is lost or counted twice.
     """
     value = F.col(value_col)
-    parsed = F.from_json(value, event_schema(),
-                         {"columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false",
-                          "mode": "PERMISSIVE"})
-    decoded = messages.withColumn("_ev", parsed)
+    # As the one element of an array, an object with anything behind it does not parse as one.
+    parsed = F.from_json(F.concat(F.lit("["), value, F.lit("]")), MESSAGE_TYPE, {"allowSingleQuotes": "false"})
+    whole = (F.size(parsed) == 1) & F.btrim(value, F.lit(_JSON_SPACE)).endswith("}")
+    decoded = messages.withColumn("_ev", F.when(whole, F.get(parsed, F.lit(0))))
     ev = F.col("_ev")
     event_time = parse_instant(ev["timestamp"])
     reason = (
-        F.when(value.isNull() | ~_looks_like_object(value) | ev.isNull()
-               | ev[CORRUPT].isNotNull(), F.lit(MALFORMED))
+        F.when(ev.isNull(), F.lit(MALFORMED))
         .when(ev["session_id"].isNull(), F.lit(MISSING_SESSION_ID))
         .when(ev["event_type"].isNull(), F.lit(MISSING_EVENT_TYPE))
         .when(event_time.isNull(), F.lit(BAD_TIMESTAMP))
     )
-    fields = [ev[name].alias(name) for name, _ in EVENT_FIELDS if name != "timestamp"]
+    fields = [ev[name].try_cast(kind).alias(name) for name, kind in EVENT_FIELDS if name != "timestamp"]
     # The decoded row leaves through a generator: a filter on ``reason`` then
     # stays above it instead of being pushed below with the JSON parse
     # copied into every condition, so each message is parsed once.
@@ -84,12 +73,12 @@ def encode_event(event_type: Column | None = None) -> Column:
 
     return F.to_json(F.struct(
         F.col("event_id"), et.alias("event_type"), F.col("customer_id"), F.col("session_id"),
-        format_utc_instant(F.col("event_time")).alias("timestamp"),
+        F.col("event_time").alias("timestamp"),
         F.col("user_agent"), F.col("ip_address"),
         only_for(PRODUCT_EVENT_TYPES, "product_id"),
         only_for(SEARCH_EVENT_TYPES, "search_query"),
         only_for(QUANTITY_EVENT_TYPES, "quantity"),
-    ))
+    ), UTC_INSTANTS)
 
 
 def encode_summary() -> Column:

@@ -13,7 +13,9 @@ from shoplake.functions.events import EVENT_COLUMNS, decode_messages, encode_eve
 from shoplake.operators import sessions
 from shoplake.operators.lateness import late_drops
 from shoplake.operators.rows import first_per_key
+from shoplake.session import new_run_dir
 from shoplake.sources.landing import read_click_messages
+from shoplake.sources.stream import write_messages
 
 
 def decoded(messages: DataFrame) -> DataFrame:
@@ -68,9 +70,14 @@ def encode_session_summaries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def publish_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded events re-encoded as JSON messages in the event shape."""
-    return decode_click_events(spark, tables_dir).select(
+    """Decoded events re-encoded as JSON messages in the event shape, and written out.
+
+    The messages go to a text folder, one UTF-8 JSON value a line and no key.
+    """
+    messages = decode_click_events(spark, tables_dir).select(
         "partition", "offset", encode_event().alias("value"))
+    write_messages(messages, f"{new_run_dir(spark, 'published')}/clickstream-events")
+    return messages
 
 
 def distinct_click_events(spark: SparkSession, tables_dir: str) -> DataFrame:

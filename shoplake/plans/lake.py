@@ -10,6 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,7 +96,7 @@ def register_lake(spark: SparkSession, lake: Lake, names=TABLE_NAMES) -> DataFra
 def staging_select(name: str) -> str:
     """The staging model of one table: its declared columns, in declared order."""
     cols = ", ".join(f"`{c}`" for c in BY_NAME[name].column_names)
-    return f"WITH source AS (SELECT * FROM {LAKE_NAMESPACE}.{name}) SELECT {cols} FROM source"
+    return f"SELECT {cols} FROM {LAKE_NAMESPACE}.{name}"
 
 
 def publish_views(spark: SparkSession, names=TABLE_NAMES) -> DataFrame:
@@ -121,11 +122,21 @@ def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
     One row per table present in either layer; ``matches`` only when both
     are present and equal.
     """
-    source = _counts({n: lake.source.read(spark, n) for n in TABLE_NAMES},
-                     "table_name", "source_rows")
-    lake_names = [t.name for t in spark.catalog.listTables(LAKE_NAMESPACE)]
-    lake_rows = _counts({n: spark.table(f"{LAKE_NAMESPACE}.{n}") for n in lake_names},
-                        "table_name", "lake_rows")
+    def present(name: str) -> dict[str, DataFrame]:
+        try:
+            return {name: lake.source.read(spark, name)}
+        except AnalysisException as missing:
+            if missing.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return {}
+
+    def counted(frames: dict[str, DataFrame], column: str) -> DataFrame:
+        return (_counts(frames, "table_name", column) if frames
+                else spark.createDataFrame([], f"table_name string, {column} bigint"))
+
+    source = counted({k: df for n in TABLE_NAMES for k, df in present(n).items()}, "source_rows")
+    lake_rows = counted({t.name: spark.table(f"{LAKE_NAMESPACE}.{t.name}")
+                         for t in spark.catalog.listTables(LAKE_NAMESPACE) if not t.isTemporary}, "lake_rows")
     return (source.join(lake_rows, "table_name", "full_outer")
             .select("table_name", "source_rows", "lake_rows",
                     F.coalesce(F.col("source_rows") == F.col("lake_rows"), F.lit(False))

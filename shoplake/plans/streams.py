@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,27 +50,32 @@ def republish_click_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _closed_events(spark: SparkSession, summaries_dir: str) -> int:
-    """Events counted in windows the sink has received so far."""
+    """Events counted in windows the sink has received so far (it may not exist yet)."""
     try:
         return spark.read.parquet(summaries_dir).agg(F.sum("event_count")).first()[0] or 0
-    except Exception:
+    except AnalysisException as missing:
+        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return 0
 
 
 def sessionizer_processing_time(spark: SparkSession, tables_dir: str,
-                                timeout_s: float = 180.0) -> DataFrame:
-    """Wall-clock windows: runs until every valid event sits in a closed window."""
+                                timeout_s: float | None = None) -> DataFrame:
+    """Wall-clock windows: runs until every valid event sits in a closed window.
+
+    A given ``timeout_s`` raises ``TimeoutError`` rather than returning part of the events.
+    """
     root = new_run_dir(spark, "proctime")
     job = ProcessingTimeSessionizer(spark, f"{root}/summaries", f"{root}/checkpoints")
     expected = valid_events(read_click_messages(spark, tables_dir)).count()
     query = job.start(replayed_topic(spark, tables_dir))
-    deadline = time.time() + timeout_s
+    began = time.monotonic()
     try:
-        while time.time() < deadline:
+        while (closed := _closed_events(spark, job.summaries_dir)) < expected:
             if query.exception() is not None:
                 raise query.exception()
-            if _closed_events(spark, job.summaries_dir) >= expected:
-                break
+            if timeout_s is not None and time.monotonic() - began > timeout_s:
+                raise TimeoutError(f"{closed} of {expected} events are in closed windows after {timeout_s} s")
             time.sleep(2)
     finally:
         query.stop()

@@ -1,82 +1,31 @@
-"""Landing CSV files: headed, UTF-8 (a byte-order mark is allowed), quoted free text.
-
-Spark's own CSV reader turns a CR LF inside a quoted field into LF when
-records also end in CR LF, which would alter review texts. Files are
-therefore decoded whole, one task per file, with Python's standard ``csv``
-module inside ``mapInPandas``: quoted commas, doubled quotes, CR, LF and
-CR LF stay exactly as written. Many files spread over many tasks, as with
-any non-splittable format. Null tokens are then mapped on the JVM side.
-"""
+"""Landing CSV files: headed, UTF-8 (a byte-order mark is allowed), quoted free text."""
 
 from __future__ import annotations
 
-import csv
-import io
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Field values that stand for null in the shop's exports (case-sensitive).
 NULL_TOKENS = ("", "NA", "N/A", "NULL", "null", "NaN", "None")
 
-_BOM = "\ufeff"
-_BATCH_ROWS = 10_000
-
-
-def read_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the header line of the first file under ``path``."""
-    first = (spark.read.format("binaryFile").load(path).select("path")
-             .orderBy("path").limit(1).collect())
-    if not first:
-        raise FileNotFoundError(path)
-    head = (spark.read.text(first[0].path, lineSep="\n").limit(1).collect()[0].value)
-    return next(csv.reader([head.lstrip(_BOM).rstrip("\r")]))
-
-
-def _decode_files(columns: Sequence[str]):
-    width = len(columns)
-
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for path, content in zip(batch["path"], batch["content"]):
-                text = bytes(content).decode("utf-8")
-                reader = csv.reader(io.StringIO(text.lstrip(_BOM), newline=""))
-                header = next(reader, None)
-                if header is None:
-                    continue
-                if header != list(columns):
-                    raise ValueError(f"{path}: header {header} differs from {list(columns)}")
-                rows, index = [], 0
-                for record in reader:
-                    if not record:
-                        continue
-                    if len(record) != width:
-                        raise ValueError(f"{path}: record {index + 1} has {len(record)} "
-                                         f"fields, expected {width}")
-                    rows.append([*record, path, index])
-                    index += 1
-                    if len(rows) >= _BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=[*columns, "_file", "_row"])
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=[*columns, "_file", "_row"])
-    return decode
-
 
 def read_landing_csv(spark: SparkSession, path: str, columns: Sequence[str] | None = None,
-                     null_tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
+                     null_tokens: Sequence[str] = NULL_TOKENS, line_end: str = "\r\n") -> DataFrame:
     """Read headed CSV files under ``path`` as strings, null tokens as null.
 
-    Adds ``_file`` and ``_row`` (path and record position within the file),
-    which define "first row in file order" for deduplication. Nothing is
-    trimmed; blank lines are skipped; a record with the wrong number of
-    fields fails the read rather than being split or dropped.
+    Adds ``_file`` and ``_row`` (path, and a number that grows along the file), which define
+    "first row in file order" for deduplication. ``line_end`` ends a record; naming it keeps
+    line breaks inside quoted fields as they are. Nothing is trimmed; blank lines are skipped;
+    a header other than ``columns``, or a record with the wrong number of fields, fails the read.
     """
-    columns = list(columns) if columns is not None else read_header(spark, path)
-    schema = ", ".join([f"`{c}` string" for c in columns] + ["_file string", "_row bigint"])
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    decoded = files.mapInPandas(_decode_files(columns), schema)
-    return decoded.select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c)
-                            for c in columns], "_file", "_row")
+    options = {"header": True, "multiLine": True, "escape": '"', "lineSep": line_end, "mode": "FAILFAST",
+               "maxCharsPerColumn": -1, "enforceSchema": False, "columnPruning": False}
+    if columns is None:
+        columns = spark.read.csv(path, **{k: v for k, v in options.items() if k in (
+            "header", "multiLine", "escape", "lineSep", "maxCharsPerColumn")}).columns
+    schema = ", ".join(f"`{c}` string" for c in columns)
+    rows = (spark.read.schema(schema).options(**options).format("csv").load(path)
+            .select("*", F.col("_metadata.file_path").alias("_file"), F.monotonically_increasing_id().alias("_row")))
+    return rows.select(*[F.when(~F.col(c).isin(*null_tokens), F.col(c)).alias(c) for c in columns], "_file", "_row")

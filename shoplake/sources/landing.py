@@ -32,22 +32,6 @@ def read_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return out
 
 
-def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Hash-spread a scan that has fewer partitions than the cluster has cores.
-
-    Large inputs arrive in many file splits and are left alone; a small
-    input in one unsplittable file would otherwise run its CPU-heavy steps
-    (such as JSON decoding) in a single task.
-    """
-    spark = df.sparkSession
-    try:
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    return df.repartition(cores, *keys) if parts < cores else df
-
-
 def read_click_messages(spark: SparkSession, root: str) -> DataFrame:
-    """The raw click topic records, spread over the cluster's cores if small."""
-    return spread(read_table(spark, root, CLICK_MESSAGES), ("partition", "offset"))
+    """The raw click topic records."""
+    return read_table(spark, root, CLICK_MESSAGES)

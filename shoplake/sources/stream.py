@@ -46,3 +46,8 @@ def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str, checkpo
     return (messages.select(F.col("value").cast("string").alias("value")).writeStream
             .format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
             .option("topic", topic).option("checkpointLocation", checkpoint).start())
+
+
+def write_messages(messages: DataFrame, folder: str) -> None:
+    """Write a batch of ``value`` texts to a new folder, one UTF-8 message a line."""
+    messages.select("value").write.text(folder)

@@ -111,12 +111,13 @@ class Sessionizer:
         self.spark.createDataFrame([], CONTROL_SCHEMA).write.mode("append").parquet(self.control_dir)
 
     def flush(self, messages: DataFrame) -> None:
-        """End of input: emit every open window, then stop.
+        """End of input: process what is waiting, emit every open window, then stop.
 
         After a flush the watermark is in the far future, so this
         checkpoint accepts no further events; a new input starts afresh.
         Rejects need no flush: they are written as their batches run.
         """
+        self.run_available(messages, with_rejects=False)
         self.spark.createDataFrame([(_FAR_FUTURE,)], CONTROL_SCHEMA) \
             .write.mode("append").parquet(self.control_dir)
         self.run_available(messages, with_rejects=False)
