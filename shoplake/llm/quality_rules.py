@@ -123,6 +123,8 @@ def judge(df: DataFrame, weights: Weights, min_content: float = 0.5, text_column
     is named like the result, the result's name gets underscores (it is the last column).
     """
 
+    name = free_name(df, result)
+
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         figures, features, at, n_line = measured(batch[text_column])
         content = sums(n_line * (viterbi(features, at, weights) if weights.emit.any() else 1), at)
@@ -131,9 +133,9 @@ def judge(df: DataFrame, weights: Weights, min_content: float = 0.5, text_column
         share = content / np.maximum(n, 1)
         values = [*figures.values(), failed, share, ~failed & (share >= min_content)]
         verdict = pa.StructArray.from_arrays([pa.array(v) for v in values], VERDICT.fieldNames())
-        return pa.RecordBatch.from_arrays([*batch.columns, verdict], names=[*batch.schema.names, "verdict"])
+        return pa.RecordBatch.from_arrays([*batch.columns, verdict], names=[*batch.schema.names, name])
 
-    schema = T.StructType([*df.schema.fields, T.StructField(free_name(df, result), VERDICT)])
+    schema = T.StructType([*df.schema.fields, T.StructField(name, VERDICT)])
     return map_texts(df, text_column, work, schema)
 
 
