@@ -122,9 +122,11 @@ def word_codes(tokenizer: str) -> WordCodes:
     library = Tokenizer.from_str(tokenizer)
 
     def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids = [e.ids for e in library.encode_batch_fast(words, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        return np.fromiter((i for x in ids for i in x), np.int32, int(lengths.sum())), lengths
+        # One call for all words; each id belongs to the word in which its characters start.
+        found = library.encode(" ".join(words), add_special_tokens=False)
+        starts = bounds(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+        word = np.searchsorted(starts, np.array([a for a, _ in found.offsets], np.int64), side="right") - 1
+        return np.array(found.ids, np.int32), np.bincount(word, minlength=len(words))
 
     return WordCodes(encode)
 
