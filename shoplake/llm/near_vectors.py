@@ -1,9 +1,9 @@
 """Link embedding vectors with a high cosine, over an inverted multi-index.
 
 Two codebooks, fitted on the two halves of the vectors, divide the space into a grid of
-cells. Every vector lives in one cell and visits others, nearest first, until no further
-cell can hold a vector within reach; so no link is missed, however coarse the grid. Visitors
-and residents meet in blocks that fit a task, and cosines are checked there.
+cells. Every vector lives in one cell and visits others, nearest first, as far as the target
+recall asks for. Visitors and residents meet in blocks that fit a task, and cosines are checked
+there.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplake.llm.blocks import whole_groups
 from shoplake.llm.components import components
+from shoplake.llm.ragged import bounds, gather
 from shoplake.session import new_run_dir
 
 RESIDENTS, VISITORS = 1000, 4000
@@ -54,35 +55,45 @@ class Grid:
     first: np.ndarray
     second: np.ndarray
 
-    def halves(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        for centres, part in ((self.first, vectors[:, : self.first.shape[1]]),
-                              (self.second, vectors[:, self.first.shape[1]:])):
-            yield centres, distances(part, centres)
+    def detours(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For both halves, how much farther (squared) each centre lies than the nearest one."""
+        half = self.first.shape[1]
+        found = distances(vectors[:, :half], self.first), distances(vectors[:, half:], self.second)
+        return found[0] - found[0].min(axis=1, keepdims=True), found[1] - found[1].min(axis=1, keepdims=True)
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
-        a, b = (d.argmin(axis=1) for _, d in self.halves(vectors))
+        a, b = (d.argmin(axis=1) for d in self.detours(vectors))
         return a * len(self.second) + b
 
     def visits(self, vectors: np.ndarray, reach: float) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and cells that may hold vectors at a squared distance up to ``reach``.
+        """Rows, and the cells that each visits: its own, and all with a detour up to ``reach``.
 
-        A point of another centre's region lies beyond the plane halfway between that centre
-        and the nearest one; the distance to this plane bounds the distance to the point.
+        For each near centre of the first half, those of the second are taken nearest first.
         """
-        bounds = []
-        for centres, d in self.halves(vectors):
-            nearest = d.argmin(axis=1)
-            apart = np.sqrt(distances(centres, centres))[nearest]
-            over = (d - d.min(axis=1, keepdims=True)) / np.maximum(2 * apart, 1e-12)
-            over[np.arange(len(d)), nearest] = 0
-            bounds.append(np.maximum(over - 1e-9, 0) ** 2)
-        rows, cells = [], []
-        for a in range(len(self.first)):
-            near = np.flatnonzero(bounds[0][:, a] <= reach)
-            row, b = np.nonzero(bounds[1][near] + bounds[0][near, a][:, None] <= reach)
-            rows.append(near[row])
-            cells.append(a * len(self.second) + b)
-        return np.concatenate(rows), np.concatenate(cells)
+        first, second = self.detours(vectors)
+        order = np.argsort(second, axis=1)
+        ranked = np.take_along_axis(second, order, axis=1)
+        row, a = np.nonzero(first <= reach)
+        n = (ranked[row] <= (reach - first[row, a])[:, None]).sum(axis=1)
+        b = gather(order.reshape(-1), row * len(self.second), n)
+        return np.repeat(row, n), np.repeat(a, n) * len(self.second) + b
+
+    def reach_for(self, points: np.ndarray, cosine: float, recall: float) -> float:
+        """Detour at which ``recall`` of the pairs just at ``cosine`` meet, in either one's cell.
+
+        Measured on the given points and a neighbour of each, in a random direction.
+        """
+        if recall >= 1:
+            return math.inf
+        aside = np.random.default_rng(1).normal(size=points.shape)
+        aside -= (aside * points).sum(axis=1, keepdims=True) * points
+        aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
+        near, each = cosine * points + math.sqrt(1 - cosine**2) * aside, np.arange(len(points))
+        ways = []
+        for guest, host in ((points, near), (near, points)):
+            (first, second), cell = self.detours(guest), self.cells(host)
+            ways.append(first[each, cell // len(self.second)] + second[each, cell % len(self.second)])
+        return float(np.quantile(np.minimum(*ways), recall, method="higher"))
 
 
 def vectors_of(column: pa.Array) -> np.ndarray:
@@ -90,11 +101,17 @@ def vectors_of(column: pa.Array) -> np.ndarray:
 
 
 def links_in_cells(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
-    """For visitors and residents of a block pair: the visitors' links, and each one's star centre."""
+    """For visitors and residents of a block pair: the links of each, and its star's centre.
+
+    A pair that meets in both cells counts for the visitor in each. One that meets only here,
+    as the resident does not visit the visitor's cell, counts for both.
+    """
     for table, ends in whole_groups(batches, ["cell", "low", "high"], 2 << 20):
         vectors = unit(vectors_of(table["vector"].combine_chunks()))
         keys, copies = table["key"].to_numpy(), table["copies"].to_numpy()
-        visitor = table["visitor"].to_numpy()
+        visitor, cell = table["visitor"].to_numpy(), table["home"].to_numpy()
+        visits = table["visits"].combine_chunks()
+        visited, ends_of = visits.flatten().to_numpy(), bounds(visits.value_lengths().to_numpy())
         out = []
         for a, b in zip(ends[:-1], ends[1:]):
             who, home = a + np.flatnonzero(visitor[a:b]), a + np.flatnonzero(~visitor[a:b])
@@ -102,6 +119,13 @@ def links_in_cells(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator
             link &= keys[who][:, None] != keys[home]
             if not link.any():
                 continue
+            cells, place = np.unique(cell[who], return_inverse=True)
+            n = ends_of[home + 1] - ends_of[home]
+            back, host = gather(visited, ends_of[home], n), np.repeat(np.arange(len(home)), n)
+            at = np.minimum(np.searchsorted(cells, back), len(cells) - 1)
+            returned = np.zeros((len(cells), len(home)), bool)
+            returned[at[cells[at] == back], host[cells[at] == back]] = True
+            only_here = copies[who] @ (link & ~returned[place])
             centre = np.arange(len(home))
             while True:
                 of_visitor = np.where(link, centre, len(home)).min(axis=1)
@@ -111,7 +135,7 @@ def links_in_cells(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator
                 centre = np.minimum(centre, of_home)
             some, here = link.any(axis=1), link.any(axis=0)
             out.append((keys[who][some], (link @ copies[home])[some], keys[home][of_visitor[some]]))
-            out.append((keys[home][here], np.zeros(here.sum(), np.int64), keys[home][centre[here]]))
+            out.append((keys[home][here], only_here[here], keys[home][centre[here]]))
         if out:
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate(x), t) for x, t in zip(zip(*out), (pa.binary(), pa.int64(), pa.binary()))],
@@ -123,14 +147,15 @@ def fingerprint(vector: Column) -> Column:
 
 
 def near_vectors(df: DataFrame, cosine: float = 0.9, id_column: str = "vec_id", vector_column: str = "embedding",
-                 most_fitted: int = 20_000, cell_rows: int = 200) -> DataFrame:
-    """Link all vectors with a cosine of at least ``cosine`` (in double precision).
+                 recall: float = 0.99, most_fitted: int = 20_000, cell_rows: int = 200) -> DataFrame:
+    """Link vectors with a cosine of at least ``cosine`` (in double precision).
 
     Returns for every row its id, ``n_links`` (other rows linked directly), ``component_id``
     (smallest id that links lead to, its own included) and ``kept`` (whether that is its own).
     Vectors that are null, empty or zero, hold null or non-finite parts, or have another length
     than most link with nothing. Equal vectors are compared once and count as linked copies.
-    The codebooks are fitted on at most ``most_fitted`` vectors, chosen by a hash; they grow with
+    At least about ``recall`` of the pairs just at ``cosine`` are found, and more of the closer
+    ones; 1 compares everything. The codebooks and the reach of the visits are fitted on at most ``most_fitted`` vectors, chosen by a hash; they grow with
     the number of vectors so that a cell holds about ``cell_rows``.
     """
     spark = df.sparkSession
@@ -151,7 +176,8 @@ def near_vectors(df: DataFrame, cosine: float = 0.9, id_column: str = "vec_id",
                          F.lit(True).alias("kept"))
     points = unit(vectors_of(sample))
     size, half = max(1, min(len(points), round(math.sqrt(classes.count() / cell_rows)))), -(-points.shape[1] // 2)
-    grid, reach = Grid(codebook(points[:, :half], size), codebook(points[:, half:], size)), 2 - 2 * cosine + 1e-9
+    grid = Grid(codebook(points[:, :half], size), codebook(points[:, half:], size))
+    reach = grid.reach_for(points[:2000], cosine, recall)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -179,12 +205,14 @@ def near_vectors(df: DataFrame, cosine: float = 0.9, id_column: str = "vec_id",
         """A member joins one block of its own side, and meets all blocks of the other side."""
         low, high = ("high", "low") if visitor else ("low", "high")
         return members.join(sizes, "cell").select(
-            "cell", "key", "copies", "vector", F.lit(visitor).alias("visitor"),
+            "cell", "key", "copies", "vector", F.lit(visitor).alias("visitor"), "home",
+            (F.array().cast("array<long>") if visitor else F.col("visits")).alias("visits"),
             F.pmod(F.xxhash64("key"), F.col(own)).cast("int").alias(low),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(high))
 
-    residents = dealt(placed.drop("visits"), "home_blocks", "guest_blocks", False)
-    visitors = dealt(placed.drop("cell").withColumn("cell", F.explode("visits")), "guest_blocks", "home_blocks", True)
+    residents = dealt(placed.withColumn("home", F.col("cell")), "home_blocks", "guest_blocks", False)
+    visitors = dealt(placed.withColumnRenamed("cell", "home").withColumn("cell", F.explode("visits")),
+                     "guest_blocks", "home_blocks", True)
     (residents.unionByName(visitors).repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
      .mapInArrow(lambda batches: links_in_cells(batches, cosine), "a binary, links long, b binary")
      .write.parquet(f"{folder}/links"))

@@ -79,11 +79,14 @@ def test_near_vectors_equal_brute_force(spark):
     link = x @ x.T >= 0.9
     np.fill_diagonal(link, False)
     df = spark.createDataFrame(list(enumerate(rows)), "vec_id long, embedding array<double>")
-    found = {r.vec_id: r for r in near_vectors.near_vectors(df, cell_rows=10).collect()}
+    found = {r.vec_id: r for r in near_vectors.near_vectors(df, cell_rows=10, recall=1.0).collect()}
     assert [found[i].n_links for i in range(302)] == link.sum(axis=1).tolist()
     assert all(found[i].n_links == 0 and found[i].kept for i in range(302, len(rows)))
     assert all(found[i].component_id == found[j].component_id for i, j in zip(*np.nonzero(link)))
     assert near_vectors.near_vectors(df.limit(0)).collect() == []
+    partly = {r.vec_id: r for r in near_vectors.near_vectors(df, cell_rows=10).collect()}
+    links = np.array([partly[i].n_links for i in range(302)])
+    assert (links <= link.sum(axis=1)).all() and links.sum() % 2 == 0 and links.sum() >= 0.98 * link.sum()
 
 
 def test_secrets_are_found_and_masked(docs_of):
