@@ -93,15 +93,17 @@ def kind_failures(contract: TableContract, df: DataFrame, tables: dict[str, Data
 
     One grouped pass over the primary key per table: the group size gives
     the key check, and the same pass sums each row's rule flags, so the
-    table is shuffled once (after map-side combining). Foreign-key flags
-    come from joining the (usually tiny) set of orphan values, which the
-    adaptive planner broadcasts when it is small. ``tables`` supplies the
-    parents of foreign keys.
+    table is shuffled once (after map-side combining). With one foreign key
+    the orphan values already say how many rows hold them. With several, a
+    row may break more than one, so rows are flagged by joining the (usually
+    tiny) sets of orphan values, which the adaptive planner broadcasts when
+    they are small. ``tables`` supplies the parents of foreign keys.
     """
     pk = contract.primary_key
     flagged = df
     fk_flags = []
-    for i, fk in enumerate(contract.foreign_keys):
+    single = contract.foreign_keys[0] if len(contract.foreign_keys) == 1 else None
+    for i, fk in enumerate(() if single else contract.foreign_keys):
         orphans = (orphan_values(df, fk.column, tables[fk.parent], fk.parent_column)
                    .select(F.col(fk.column).alias(f"_fk{i}"), F.lit(True).alias(f"_fkhit{i}")))
         flagged = flagged.join(orphans, flagged[fk.column] == orphans[f"_fk{i}"], "left")
@@ -119,6 +121,11 @@ def kind_failures(contract: TableContract, df: DataFrame, tables: dict[str, Data
     totals = per_key.agg(
         F.coalesce(F.sum(F.when(key_bad, F.col("_n")).otherwise(0)), F.lit(0)).alias("primary_key"),
         *[F.coalesce(F.sum(k), F.lit(0)).alias(k) for k in kinds])
-    return totals.select(F.inline(F.array(*[
+    report = totals.select(F.inline(F.array(*[
         F.struct(F.lit(k).alias("check_kind"), F.col(k).cast("bigint").alias("failures"))
-        for k in CHECK_KINDS])))
+        for k in CHECK_KINDS if not (single and k == "foreign_key")])))
+    if not single:
+        return report
+    orphans = orphan_values(df, single.column, tables[single.parent], single.parent_column)
+    return report.unionByName(orphans.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("failures"))
+                              .select(F.lit("foreign_key").alias("check_kind"), "failures"))

@@ -77,12 +77,11 @@ def gap_sessions(events: DataFrame, gap: str = "30 minutes", time_col: str = "ev
 
     Spark's session windows merge overlapping [t, t + gap) intervals, which
     is exactly this rule, but in batch they bring all of a session id's
-    events to one task. So it runs in two phases: pieces are first formed
-    within (session, ``bucket_s``-second bucket) groups, so a hot session is
-    spread over as many tasks as it has active buckets; then each piece,
-    as the interval [first event, last event + gap), is merged with its
-    neighbours by a second session window with a per-row gap. The second
-    phase sees at most one piece per bucket of a session.
+    events to one task. So events are first counted per session and
+    ``bucket_s``-second bucket, which combines before the shuffle; a bucket
+    is never longer than the gap, so its events belong together. Then each
+    bucket, as the interval [first event, last event + gap), is merged with
+    its neighbours by a session window with a per-row gap.
     """
     t = F.col(time_col)
     step = F.expr(f"INTERVAL '{gap}'")
@@ -93,10 +92,9 @@ def gap_sessions(events: DataFrame, gap: str = "30 minutes", time_col: str = "ev
         us = F.unix_micros(last + step) - F.unix_micros(first) - F.lit(1)
         return F.concat(us.cast("string"), F.lit(" microseconds"))
 
+    bucket_us = F.least(F.lit(bucket_s * 1_000_000), F.unix_micros(F.timestamp_micros(F.lit(0)) + step))
     pieces = (events
-              .groupBy("session_id",
-                       F.floor(F.unix_micros(t) / F.lit(bucket_s * 1_000_000)).alias("_bucket"),
-                       F.session_window(t, window_len(t, t)).alias("_s"))
+              .groupBy("session_id", F.floor(F.unix_micros(t) / bucket_us).alias("_bucket"))
               .agg(F.count(F.lit(1)).alias("_n"), F.min(t).alias("_first"), F.max(t).alias("_last")))
     merged = (pieces
               .groupBy("session_id", F.session_window(

@@ -94,9 +94,14 @@ def session_gap_sessions(spark: SparkSession, tables_dir: str,
 
 def late_event_drops(spark: SparkSession, tables_dir: str, delay_s: int = 60,
                      batch_s: int = 10) -> DataFrame:
-    """Events a 1-minute watermark would drop from 10-second micro-batches, per window."""
-    return late_drops(decode_click_events(spark, tables_dir), delay_s * 1_000_000,
-                      batch_s * 1_000_000)
+    """Events a 1-minute watermark would drop from 10-second micro-batches, per window.
+
+    The events are read twice, for the watermarks and for the windows, so the needed
+    columns are decoded once and written to the run folder.
+    """
+    path = f"{new_run_dir(spark, 'lateness')}/events"
+    decode_click_events(spark, tables_dir).select("session_id", "arrival", "event_time").write.parquet(path)
+    return late_drops(spark.read.parquet(path), delay_s * 1_000_000, batch_s * 1_000_000)
 
 
 def active_sessions_approx(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from shoplake.contracts import BY_NAME, TABLE_NAMES, TABLES
 from shoplake.plans.checks import data_test_report, data_tests_sql
 from shoplake.plans.cleaning import CLEANED_TABLES_SQL, cleaned_tables_cte
 from shoplake.plans.load import LOAD_AUDIT_SQL, ParquetTables, load_tables
+from shoplake.plans.prepare import conform_all, stage
 from shoplake.session import new_run_dir
 from shoplake.sources.lake import (
     ensure_namespace, register_parquet_table, replace_view, write_replacing,
@@ -186,11 +187,11 @@ def _loaded(spark: SparkSession, tables_dir: str) -> Lake:
     return lake
 
 
-def _published(spark: SparkSession, tables_dir: str, names=TABLE_NAMES) -> Lake:
+def _published(spark: SparkSession, tables_dir: str) -> Lake:
     lake = _loaded(spark, tables_dir)
-    snapshot(spark, lake, names)
-    register_lake(spark, lake, names).collect()
-    publish_views(spark, names).collect()
+    snapshot(spark, lake)
+    register_lake(spark, lake).collect()
+    publish_views(spark).collect()
     return lake
 
 
@@ -243,11 +244,15 @@ def batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _staging_view(name: str):
+    needed = [name, "products"] if name == "category_translation" else [name]
+
     def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        _published(spark, tables_dir, [name])
-        return spark.table(f"{STAGING_NAMESPACE}.stg_{name}")
+        bronze = Lake(new_run_dir(spark, "lake")).bronze(name)
+        write_replacing(conform_all(stage(read_landing(spark, tables_dir, needed)))[name], bronze)
+        return spark.read.parquet(bronze).select(*BY_NAME[name].column_names)
     job.__name__ = f"stg_{name}"
-    job.__doc__ = f"Staging model over the lake's {name} table: declared columns, unchanged."
+    job.__doc__ = (f"Staging model over a fresh lake copy of {name}: declared columns, unchanged. "
+                   "Reads only that table's landing data and leaves the catalog as it is.")
     return job
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.contracts import TABLES
+from shoplake.contracts import TABLE_NAMES, TABLES
 
 CLICK_MESSAGES = "click_messages"
 
@@ -18,14 +20,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def read_landing(spark: SparkSession, root: str) -> dict[str, DataFrame]:
-    """The eight raw landing tables, keyed by target table name, parents first.
+def read_landing(spark: SparkSession, root: str, names: Collection[str] = TABLE_NAMES) -> dict[str, DataFrame]:
+    """The raw landing tables (all eight, or those named), keyed by target table name, parents first.
 
     Each frame carries ``_file`` and ``_row`` (path and row position within
     the file) so that "first row in file order" is well defined downstream.
     """
     out = {}
     for t in TABLES:
+        if t.name not in names:
+            continue
         df = read_table(spark, root, t.raw_name)
         out[t.name] = df.select("*", df["_metadata.file_path"].alias("_file"),
                                 df["_metadata.row_index"].alias("_row"))
