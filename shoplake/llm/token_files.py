@@ -8,7 +8,9 @@ index, so that any document can be read without decoding what lies before it.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -21,8 +23,9 @@ import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
+from tokenizers.normalizers import Sequence
 
-from shoplake.llm.ragged import bounds, sums
+from shoplake.llm.ragged import bounds, gather, sums
 from shoplake.llm.texts import WordCodes, slices
 from shoplake.session import new_run_dir
 
@@ -30,6 +33,7 @@ BLOCK = 1024
 HEAD = struct.Struct("<IBH")        # smallest id, width in bits, number of exceptions
 FOOT = struct.Struct("<QQ8s")       # bytes of the block starts and of the document index
 MAGIC = b"TOKPFOR1"
+LETTERS_AND_MARKS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)").fullmatch
 
 
 def pack(ids: np.ndarray, share: float) -> list[bytes]:
@@ -118,17 +122,47 @@ class TokenFile:
 
 @lru_cache(maxsize=1)
 def word_codes(tokenizer: str) -> WordCodes:
-    """Ids of words under a tokenizer that drops white space, so that words can be encoded apart."""
-    library = Tokenizer.from_str(tokenizer)
+    """Ids of words under a tokenizer that drops white space, so that words can be encoded apart.
 
-    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    Where it also drops letter case, splits marks from letters and has pieces of its own for
+    the ends of words, "Word," and "word" share the ids of "word".
+    """
+    library, bare = Tokenizer.from_str(tokenizer), Tokenizer.from_str(tokenizer)
+    bare.normalizer = Sequence([])  # for parts in lower case, which normalising leaves as they are
+    suffix = json.loads(tokenizer)["model"].get("end_of_word_suffix")
+    ends = np.zeros(library.get_vocab_size(), bool)
+    ends[[i for piece, i in library.get_vocab().items() if suffix and piece.endswith(suffix)]] = True
+
+    def encode_whole(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # One call for all words; each id belongs to the word in which its characters start.
         found = library.encode(" ".join(words), add_special_tokens=False)
         starts = bounds(np.fromiter(map(len, words), np.int64, len(words)) + 1)
         word = np.searchsorted(starts, np.array([a for a, _ in found.offsets], np.int64), side="right") - 1
         return np.array(found.ids, np.int32), np.bincount(word, minlength=len(words))
 
-    return WordCodes(encode)
+    def encode_parts(parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = bare.encode_batch_fast([" ".join(parts[i: i + 1000]) for i in range(0, len(parts), 1000)],
+                                       add_special_tokens=False)
+        ids = np.concatenate([np.array(f.ids, np.int32) for f in found])
+        return ids, np.diff(np.flatnonzero(ends[ids]) + 1, prepend=0)
+
+    known = WordCodes(encode_parts)
+
+    def encode(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [LETTERS_AND_MARKS(w) for w in words]
+        simple = np.fromiter((m is not None for m in found), bool, len(words))
+        parts = [m.groups() for m in found if m]
+        ids, n = known.look_up([p for letters, marks in parts for p in (letters.lower(), marks) if p])
+        n = sums(n, bounds(np.array([1 + (marks != "") for _, marks in parts], np.int64)))
+        other_ids, other_n = encode_whole([w for w, m in zip(words, found) if not m])
+        starts, lengths = np.zeros((2, len(words)), np.int64)
+        lengths[simple], lengths[~simple] = n, other_n
+        starts[simple], starts[~simple] = bounds(n)[:-1], bounds(other_n)[:-1] + len(ids)
+        return gather(np.concatenate([ids, other_ids]), starts, lengths), lengths
+
+    shared = ends.any() and [library.encode(t, add_special_tokens=False).ids for t in ("WORD,", "É.")] == [
+        library.encode(t, add_special_tokens=False).ids for t in ("word ,", "é .")]
+    return WordCodes(encode if shared else encode_whole)
 
 
 def write_token_files(df: DataFrame, folder: str, tokenizer_path: str, end_id: int,

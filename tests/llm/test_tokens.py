@@ -17,7 +17,8 @@ FOLDER = os.environ.get("TOKENIZER_DIR", "")
 MODEL, WORDS = os.path.join(FOLDER, "piece_bpe_32k.model"), os.path.join(FOLDER, "word_bpe_49k.json")
 pytestmark = pytest.mark.skipif(not FOLDER, reason="needs the tokenizer files")
 ODD = [None, "", " ", "\n", "   a", "a  b   c ", "a▁▁b", "ab" * 300, " " * 300 + "x", "日本語 😀", "e\u0301 é",
-       "\x00\x01\x1c\x85", "<s> </s> <0x41> <|endoftext|>", "same words", "same words", "I'll go, it's 2024!\r\n"]
+       "\x00\x01\x1c\x85", "<s> </s> <0x41> <|endoftext|>", "same words", "same words", "I'll go, it's 2024!\r\n",
+       "Word, WORD?! word É. ÀÿŸ. ß; ΑΣ. İx, J\u030c. don't, a1. _b. x<|endoftext|>,"]
 
 
 def odd_texts() -> list[str | None]:
