@@ -21,6 +21,7 @@ from shoplake.llm.texts import Words, grams, map_texts, slices, words_of
 from shoplake.session import new_run_dir
 
 BUCKETS = 1 << 15
+PART = 1 << 10
 
 
 def buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -35,21 +36,37 @@ def buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return (words.hashes % np.uint64(BUCKETS // 2)).astype(np.int64), pair
 
 
+def count_rows(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays(
+        [pa.array(list(totals), pa.int64()), pa.array([t.tobytes() for t in totals.values()], pa.binary())],
+        names=["part", "counts"])
+
+
 def bucket_counts(df: DataFrame) -> np.ndarray:
-    """How often each bucket occurs in all texts; every task adds up its own texts first."""
+    """How often each bucket occurs in all texts.
+
+    Every task adds up its own texts first and passes on few rows, each with the counts of
+    ``PART`` neighbouring buckets; these are added up part by part.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in slices(batches, "text"):
-            for part in buckets(words_of(batch["text"])):
-                total += np.bincount(part, minlength=BUCKETS)
-        full = np.flatnonzero(total)
-        yield pa.RecordBatch.from_pydict({"bucket": full, "n": total[full]})
-
-    out = np.zeros(BUCKETS)
-    for row in df.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").sum("n").collect():
-        out[row[0]] = row[1]
-    return out
+            for found in buckets(words_of(batch["text"])):
+                total += np.bincount(found, minlength=BUCKETS)
+        yield count_rows({k: t for k, t in enumerate(total.reshape(-1, PART)) if t.any()})
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for part, counts in zip(batch["part"].to_pylist(), batch["counts"].to_pylist()):
+                totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
+        yield count_rows(totals)
+
+    out, schema = np.zeros((BUCKETS // PART, PART)), "part long, counts binary"
+    for part, counts in df.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
+        out[part] = np.frombuffer(counts, np.int64)
+    return out.reshape(-1)
 
 
 def log_weights(df: DataFrame, target: DataFrame, id_column: str = "doc_id") -> DataFrame:
