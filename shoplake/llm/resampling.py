@@ -52,7 +52,8 @@ def bucket_counts(df: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(BUCKETS, np.int64)
         for batch in slices(batches, "text"):
-            for found in buckets(words_of(batch["text"])):
+            single, pair = buckets(words_of(batch["text"]))
+            for found in (single, pair[pair > 0]):  # a text's first word ends no pair
                 total += np.bincount(found, minlength=BUCKETS)
         yield count_rows({k: t for k, t in enumerate(total.reshape(-1, PART)) if t.any()})
 
