@@ -14,6 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoplake.llm.blocks import whole_groups
@@ -22,6 +23,8 @@ from shoplake.llm.ragged import bounds, gather
 from shoplake.session import new_run_dir
 
 RESIDENTS, VISITORS = 1000, 4000
+#: Vectors that are compared with all others, to see how far apart linked ones live.
+PROBES = 2000
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -78,28 +81,60 @@ class Grid:
         b = gather(order.reshape(-1), row * len(self.second), n)
         return np.repeat(row, n), np.repeat(a, n) * len(self.second) + b
 
-    def reach_for(self, points: np.ndarray, cosine: float, recall: float) -> float:
-        """Detour at which ``recall`` of the pairs just at ``cosine`` meet, in either one's cell.
+    def meeting(self, vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Smallest reach at which each vector and its other one meet, in either one's cell."""
+        ways, each = [], np.arange(len(vectors))
+        for guest, host in ((vectors, others), (others, vectors)):
+            (first, second), cell = self.detours(guest), self.cells(host)
+            ways.append(first[each, cell // len(self.second)] + second[each, cell % len(self.second)])
+        return np.minimum(*ways)
 
-        Measured on the given points and a neighbour of each, in a random direction.
+    def reach_of_made_up(self, points: np.ndarray, cosine: float, recall: float) -> float:
+        """Reach at which ``recall`` of the points meet a made-up neighbour just at ``cosine``.
+
+        It lies towards another point, as real differences follow the data's main directions.
         """
-        if recall >= 1:
-            return math.inf
-        aside = np.random.default_rng(1).normal(size=points.shape)
-        aside -= (aside * points).sum(axis=1, keepdims=True) * points
+        aside = np.roll(points, 1, axis=0)
+        aside = aside - (aside * points).sum(axis=1, keepdims=True) * points
         aside /= np.maximum(np.linalg.norm(aside, axis=1, keepdims=True), 1e-300)
-        near, each = cosine * points + math.sqrt(1 - cosine**2) * aside, np.arange(len(points))
-        ways = []
-        for guest, host in ((points, near), (near, points)):
-            (first, second), cell = self.detours(guest), self.cells(host)
-            ways.append(first[each, cell // len(self.second)] + second[each, cell % len(self.second)])
-        return float(np.quantile(np.minimum(*ways), recall, method="higher"))
+        near = cosine * points + math.sqrt(1 - cosine**2) * aside
+        return float(np.quantile(self.meeting(points, near), recall, method="higher"))
 
 
 def vectors_of(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
 
 
+def reach_of_links(classes: DataFrame, grid: Grid, keys: pa.Array, points: np.ndarray, cosine: float,
+                   recall: float) -> float:
+    """Reach at which ``recall`` of the points meet their farthest link, 0 if none has a link.
+
+    The points, whose keys are given, are compared with all vectors.
+    """
+    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        least, reach = np.full(len(points), math.inf), np.zeros(len(points))
+        for batch in batches:
+            for start in range(0, len(batch), 2000):
+                part = batch.slice(start, 2000)
+                vectors = unit(vectors_of(part["vector"]))
+                found = vectors @ points.T
+                same = pc.index_in(part["key"], value_set=keys).to_numpy(zero_copy_only=False)
+                itself = np.flatnonzero(~np.isnan(same))
+                found[itself, same[itself].astype(int)] = math.inf
+                found[found < cosine] = math.inf
+                row = found.argmin(axis=0)
+                found = found[row, np.arange(len(points))]
+                new = np.flatnonzero(found < least)
+                least[new], reach[new] = found[new], grid.meeting(points[new], vectors[row[new]])
+        some = np.flatnonzero(least < math.inf)
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(least[some]), pa.array(reach[some])],
+                                         names=["point", "cosine", "reach"])
+
+    found = (classes.select("key", "vector").mapInArrow(farthest, "point long, cosine double, reach double")
+             .groupBy("point").agg(F.min_by("reach", "cosine").alias("reach")).toArrow()["reach"].to_numpy())
+    return float(np.quantile(found, recall, method="higher")) if len(found) else 0.0
+
+
 def links_in_cells(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     """For visitors and residents of a block pair: the links of each, and its star's centre.
 
@@ -155,8 +190,10 @@ def near_vectors(df: DataFrame, cosine: float = 0.9, id_column: str = "vec_id",
     Vectors that are null, empty or zero, hold null or non-finite parts, or have another length
     than most link with nothing. Equal vectors are compared once and count as linked copies.
     At least about ``recall`` of the pairs just at ``cosine`` are found, and more of the closer
-    ones; 1 compares everything. The codebooks and the reach of the visits are fitted on at most ``most_fitted`` vectors, chosen by a hash; they grow with
-    the number of vectors so that a cell holds about ``cell_rows``.
+    ones; 1 compares everything. The codebooks are fitted on at most ``most_fitted`` vectors, chosen
+    by a hash; they grow with the number of vectors so that a cell holds about ``cell_rows``. How far
+    visits reach is measured on the true links of ``PROBES`` of these vectors, found by comparing them
+    with all others, and on made-up neighbours, as the vectors may have few links or none.
     """
     spark = df.sparkSession
     folder = new_run_dir(spark, "near-vectors")
@@ -170,14 +207,16 @@ def near_vectors(df: DataFrame, cosine: float = 0.9, id_column: str = "vec_id",
     (rows.where("key is not null").groupBy("key").agg(F.count("*").alias("copies"), F.min("id").alias("id"),
                                                       F.first("vector").alias("vector")).write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
-    sample = classes.select("vector").orderBy(F.xxhash64("key")).limit(most_fitted).toArrow()["vector"].combine_chunks()
+    sample = classes.select("key", "vector").orderBy(F.xxhash64("key")).limit(most_fitted).toArrow().combine_chunks()
     if not len(sample):
         return df.select(id_column, F.lit(0).cast("long").alias("n_links"), F.col(id_column).alias("component_id"),
                          F.lit(True).alias("kept"))
-    points = unit(vectors_of(sample))
+    points = unit(vectors_of(sample["vector"].combine_chunks()))
     size, half = max(1, min(len(points), round(math.sqrt(classes.count() / cell_rows)))), -(-points.shape[1] // 2)
     grid = Grid(codebook(points[:, :half], size), codebook(points[:, half:], size))
-    reach = grid.reach_for(points[:2000], cosine, recall)
+    reach = math.inf if recall >= 1 else max(
+        grid.reach_of_made_up(points[:PROBES], cosine, recall),
+        reach_of_links(classes, grid, sample["key"].combine_chunks()[:PROBES], points[:PROBES], cosine, recall))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -89,6 +89,17 @@ def test_near_vectors_equal_brute_force(spark):
     assert (links <= link.sum(axis=1)).all() and links.sum() % 2 == 0 and links.sum() >= 0.98 * link.sum()
 
 
+@pytest.mark.parametrize("factors", [4, 10])
+def test_near_vectors_with_few_hidden_factors_keep_their_links(spark, factors):
+    rng = np.random.default_rng(factors)
+    x = rng.normal(size=(3000, factors)) @ rng.normal(size=(factors, 64)) + 0.1 * factors**0.5 * rng.normal(size=(3000, 64))
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.9).sum() - 3000
+    df = spark.createDataFrame(list(enumerate(x.tolist())), "vec_id long, embedding array<double>")
+    found = near_vectors.near_vectors(df, cell_rows=30).agg({"n_links": "sum"}).first()[0]
+    assert 0.98 * expected <= found <= expected
+
+
 def test_secrets_are_found_and_masked(docs_of):
     # All credentials here are made up for the test.
     texts = {1: 'x PassWord = "abcdef123456" é', 2: "token=secret: abcdefghijklmno", 3: "AKIA" + "B" * 14 + " AKIAX",
