@@ -28,11 +28,19 @@ class Rule:
     least: int = 0
 
 
+#: A private key: its BEGIN line and all up to its END line. If that is missing, fields, long
+#: base64 runs and further lines of nothing but base64; line ends may be escaped, as in JSON.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
+    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"""|(?:(?:[\s"',>]|\\[nrt])*+(?:(?:Proc-Type|DEK-Info):[^\n\\]*+|[A-Za-z0-9+/]{24,}+={0,2}+)"""
+    r"""|[\x20\t\r"',]*+(?:\n|(?:\\r)?\\n)[\x20\t"'>]*+[A-Za-z0-9+/]++={0,2}+(?=["']|[\x20\t\r,]*+(?![^\n\\])))*+)""")
+
 RULES = (
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
 )

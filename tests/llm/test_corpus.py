@@ -113,6 +113,24 @@ def test_secrets_are_found_and_masked(docs_of):
     assert masked[1] == 'x <secret>" é' and masked[3] == "<secret> AKIAX" and masked[5] is None
 
 
+def test_masking_leaves_nothing_of_a_private_key(docs_of):
+    # The keys are random characters made up for the test.
+    rng = random.Random(9)
+    lines = ["".join(rng.choices("ABCDabcdwxyz0189+/", k=64)) for _ in range(3000)] + ["q7Zk+w=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""]
+    texts = ["\n".join(["Before", begin, *lines, end, "After it."]), "\r\n".join(["Before", begin, *fields, *lines[-9:], end, "After it."]),
+             "\n".join(["Before", begin, *fields, *lines, "After it."]), "\n".join(["Before", "  " + begin, "  aB3+", "  " + lines[-1]]),
+             "Before " + "\\n".join([begin, *lines[-9:], end]) + " After it.", "Before " + "\\n".join([begin, *lines[-9:]]) + '" After it.',
+             f"Before {begin} is the heading.\n\nAfter it.", "\n".join(["Before", begin, *lines[-3:], begin, *lines[-5:], end])]
+    masked = {r.doc_id: r.text.split() for r in secret_scan.without_secrets(docs_of(list(enumerate(texts)))).collect()}
+    whole = ["Before", "<secret>", "After", "it."]
+    assert [masked[i] for i in (0, 1, 2, 4)] == [whole] * 4 and masked[3] == whole[:2]
+    assert masked[5] == ["Before", '<secret>"', "After", "it."]
+    assert masked[6] == ["Before", "<secret>", "is", "the", "heading.", "After", "it."]
+    assert " ".join(masked[7]).replace("<secret>", "").split() == ["Before"]
+
+
 def test_figures_of_texts_equal_brute_force(docs_of):
     rng = random.Random(8)
     texts = [None, "", " \n ", "a b c a b c", "x\n\nx\r\nx"] + ["".join(
