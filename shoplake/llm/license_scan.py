@@ -2,8 +2,9 @@
 
 A multinomial logistic regression over words and word pairs is trained on parts of known
 notices and on ordinary paragraphs of the corpus. Its answer counts where its probability
-passes a cut set on held-out ordinary paragraphs, and where the paragraph also holds most of
-a known notice's word pairs; any other paragraph about licences is "unknown".
+passes a cut set on held-out ordinary paragraphs, and where the paragraph also names the
+licence or holds most of a known notice's word pairs. Elsewhere the only licence that the
+paragraph names counts; any other paragraph about licences is "unknown".
 """
 
 from __future__ import annotations
@@ -40,14 +41,41 @@ ORDINARY = ["She lost her driving license on the way home.", "The bar waited mon
             "They marched for equal rights and fair pay.", "The new law on copyright was debated for years.",
             "A license plate was found near the bridge.", "The general public may visit the version on display.",
             "Human rights groups asked for the release of the report.", "A fishing license is needed on this lake."]
+#: How a licence is called in notices of free wording; the classifier learns these in ``FRAMES``.
+NAMES = {
+    "mit": ["MIT", "MIT License", "MIT-style license", "Expat License", "X11 License"],
+    "apache": ["Apache-2.0", "Apache 2.0", "Apache License 2.0", "Apache License", "Apache v2", "Apache Software License 1.1"],
+    "gpl": ["GPL", "GPLv3", "GPLv2+", "GPL-2.0", "GPL-3.0-or-later", "GPL version 2", "GNU GPL", "GNU General Public License",
+            "AGPL", "AGPLv3", "AGPL-3.0", "GNU Affero General Public License"],
+    "lgpl": ["LGPL", "LGPLv3", "LGPLv2.1", "LGPL-2.1", "LGPL-3.0-or-later", "GNU LGPL", "GNU Lesser General Public License",
+             "GNU Library General Public License"],
+    "bsd": ["BSD", "BSD-3-Clause", "BSD-2-Clause", "BSD License", "BSD-style license", "3-clause BSD", "2-clause BSD license"],
+    "mozilla": ["MPL", "MPL-2.0", "MPLv2", "MPL 1.1", "Mozilla Public License", "Mozilla Public License 2.0"],
+    "cc": ["CC BY 4.0", "CC-BY-4.0", "CC BY-SA 3.0", "CC-BY-NC-ND", "CC0", "CC0 1.0", "Creative Commons",
+           "Creative Commons Attribution 4.0 International", "Creative Commons Attribution-ShareAlike"],
+}
+FRAMES = ["{}", "Released under {}.", "Licensed under the {}.", "The code is {}.", "All files in this folder are {} and free to use."]
+#: What shows that a paragraph names a family's licence, whatever the words around it.
+NAMED = {
+    "mit": r"\b(?:MIT|Expat|X11)(?:[ -]style)?[ -]licen[cs]|\b(?:under|licen[cs]ed?:?)(?: the)? MIT\b|^\s*(?-i:MIT)\.?\s*$",
+    "apache": r"\bApache(?: Software)?(?: Licen[cs]e|[ -]?v?\.?[12](?:\.[01])?\b(?!\.\d))",
+    "gpl": r"\bA?GPL(?:\b|v?\d)|\bGNU (?:Affero )?(?:General )?Public Licen[cs]e",
+    "lgpl": r"\bLGPL(?:\b|v?\d)|\b(?:Lesser|Library) (?:GPL|General Public)",
+    "bsd": r"\bBSD[ -](?:[0-4]\b|licen[cs]|style)|\bclause[ -]BSD\b|\bunder(?: the)? BSD\b|^\W*BSD\W*$",
+    "mozilla": r"\bMPL(?:\b|v?\d)|\bMozilla Public",
+    "cc": r"\b(?:CC-BY|(?-i:CC BY)|CC[ -]?0|CC[ -]zero)\b|\bCreative Commons\b",
+}
 #: Every notice above has one of these; a paragraph with none is not about licences.
-MARKS = r"(?i)licen[cs]|\bMIT\b|\bGPL\b|copyright|rights reserved|redistribut|hereby granted"
+MARKS = "(?im)" + "|".join([
+    r"licen[cs]|\bMIT\b|copyright|copyleft|rights reserved|redistribut|hereby granted|\bpublic domain\b|\bWTFPL\b",
+    r"\b(?:EPL|EUPL|CDDL|OFL|OSL|AFL)[ -]?v?\d", *NAMED.values()])
 OTHER = "unknown"
 FAMILIES = [OTHER, *NOTICES]
 
 
 def words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    """Lower-case words and numbers; a version joined to a name (GPLv3) is a word of its own."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+|\p{N}+"), F.lit(0))
 
 
 def pairs(of: Column) -> Column:
@@ -74,7 +102,7 @@ def known_best(probability: Column) -> Column:
 def train(docs: DataFrame, most: int = 500) -> tuple[LogisticRegressionModel, float]:
     """The classifier, and the probability that one in a thousand ordinary paragraphs passes.
 
-    Notices are learnt from all their parts of at least 70 % of the words. Ordinary paragraphs
+    Notices are learnt from all their parts of at least 70 % of the words, names whole. Ordinary paragraphs
     come from ``most`` documents, chosen by a hash of their id; half of them set the cut.
     """
     spark = docs.sparkSession
@@ -85,6 +113,9 @@ def train(docs: DataFrame, most: int = 500) -> tuple[LogisticRegressionModel, fl
              .withColumn("from", F.explode(F.sequence(F.lit(1), n - size + 1)))
              .withColumn("many", F.explode(F.sequence(size, n - F.col("from") + 1)))
              .select("label", F.slice("words", F.col("from"), F.col("many")).alias("words")))
+    named = table(spark, [{"label": FAMILIES.index(f), "text": frame.format(name)} for f, names in NAMES.items()
+                          for name in names for frame in FRAMES], "label: double, text: string")
+    parts = parts.unionByName(named.select("label", words(F.col("text")).alias("words")))
     some = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(most)
     plain = (docs.select("doc_id", "text").join(some, "doc_id", "left_semi")
              .select(F.explode(F.split("text", "\n")).alias("text")).where(~F.col("text").rlike(MARKS))
@@ -101,8 +132,9 @@ def find_notices(df: DataFrame, model: LogisticRegressionModel, cut: float, agre
     """Paragraphs (lines) about licences: ``doc_id``, ``line`` (from 0), ``family``, ``probability``, ``agreement``.
 
     ``agreement`` is the largest share of a known notice's word pairs that the paragraph
-    holds; below the given one the family is "unknown". Texts without such a paragraph, null
-    and empty ones among them, give no row.
+    holds, or 1 if it names the licence. Below the given one, or where the classifier is unsure,
+    the family is that of the only licence named, or else "unknown". Texts without such a
+    paragraph, null and empty ones among them, give no row.
     """
     spark = df.sparkSession
     lines = (df.where(F.col("text").rlike(MARKS)).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
@@ -117,9 +149,13 @@ def find_notices(df: DataFrame, model: LogisticRegressionModel, cut: float, agre
         "pairs": pairs(F.col("words"))})
     same = F.array_max(F.transform(F.filter(known, lambda k: k["family"] == F.col("guess")), lambda k: F.size(
         F.array_intersect(k["pairs"], F.col("pairs"))) / F.size(F.array_distinct(k["pairs"]))))
-    scored = scored.withColumn("agreement", F.coalesce(same, F.lit(0.0)))
+    scored = scored.withColumn("named", F.array_compact(F.array(
+        *(F.when(F.col("text").rlike("(?i)" + p), F.lit(f)) for f, p in NAMED.items()))))
+    scored = scored.withColumn("agreement", F.when(F.array_contains("named", F.col("guess")), 1.0)
+                               .otherwise(F.coalesce(same, F.lit(0.0))))
     sure = (F.col("best") >= cut) & (F.col("agreement") >= agreement)
-    return scored.select("doc_id", "line", F.when(sure, F.col("guess")).otherwise(OTHER).alias("family"),
+    return scored.select("doc_id", "line", F.when(sure, F.col("guess"))
+                         .when(F.size("named") == 1, F.col("named")[0]).otherwise(OTHER).alias("family"),
                          F.col("best").alias("probability"), "agreement")
 
 
