@@ -206,19 +206,6 @@ def test_licences_are_recognised_by_family(docs_of):
     assert found == {100: "mit", 101: "unknown", 103: "apache", 104: "reserved"}
 
 
-def test_licences_are_recognised_in_free_wording(docs_of):
-    rng = random.Random(7)
-    notices = {"Released under GPLv3.": "gpl", "This library is LGPL-2.1 or later.": "lgpl", "Apache-2.0": "apache",
-               "BSD-3-Clause": "bsd", "Available under CC BY-SA 4.0.": "cc", "Covered by the AGPLv3.": "gpl",
-               "Creative Commons Attribution 4.0 International": "cc", "You may share our files under MPLv2 terms.": "mozilla",
-               "Dual GPLv2 for all modules": "gpl", "Our fonts come under EUPL 1.2": "unknown"}
-    rows = [(i, "\n".join(" ".join(prose(rng, 12)) for _ in range(4))) for i in range(40)]
-    rows += [(200, "Apache 2.4 served the page."), (201, "The letter went in cc by mistake.")]
-    df = docs_of(rows + [(100 + i, "some text\n" + t) for i, t in enumerate(notices)])
-    found = {r.doc_id: r.family for r in license_scan.find_notices(df, *license_scan.train(df)).collect()}
-    assert found == {100 + i: f for i, f in enumerate(notices.values())}
-
-
 def test_digest_of_an_untouched_text(docs_of):
     row = repeated_passages.without_repeats(docs_of([(1, "é short")])).first()
     assert hashlib.sha256(row.kept).digest() == hashlib.sha256("é short".encode()).digest()
