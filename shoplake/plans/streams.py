@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import time
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,16 +48,6 @@ def republish_click_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.published()
 
 
-def _closed_events(spark: SparkSession, summaries_dir: str) -> int:
-    """Events counted in windows the sink has received so far (it may not exist yet)."""
-    try:
-        return spark.read.parquet(summaries_dir).agg(F.sum("event_count")).first()[0] or 0
-    except AnalysisException as missing:
-        if missing.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return 0
-
-
 def sessionizer_processing_time(spark: SparkSession, tables_dir: str,
                                 timeout_s: float | None = None) -> DataFrame:
     """Wall-clock windows: runs until every valid event sits in a closed window.
@@ -71,7 +60,7 @@ def sessionizer_processing_time(spark: SparkSession, tables_dir: str,
     query = job.start(replayed_topic(spark, tables_dir))
     began = time.monotonic()
     try:
-        while (closed := _closed_events(spark, job.summaries_dir)) < expected:
+        while (closed := job.summaries().agg(F.sum("event_count")).first()[0] or 0) < expected:
             if query.exception() is not None:
                 raise query.exception()
             if timeout_s is not None and time.monotonic() - began > timeout_s:
@@ -79,4 +68,4 @@ def sessionizer_processing_time(spark: SparkSession, tables_dir: str,
             time.sleep(2)
     finally:
         query.stop()
-    return spark.read.parquet(job.summaries_dir)
+    return job.summaries()

@@ -41,6 +41,14 @@ def read_message_files(spark: SparkSession, folder: str, file_glob: str | None =
     return reader.parquet(folder)
 
 
+def read_sink(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """What a started query's file sink holds so far; no rows before its first output.
+
+    The schema is declared, as a sink without files has none to infer.
+    """
+    return spark.read.schema(schema).parquet(folder)
+
+
 def write_topic(messages: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str):
     """Publish a stream of ``value`` texts (UTF-8, no message key) to a topic."""
     return (messages.select(F.col("value").cast("string").alias("value")).writeStream

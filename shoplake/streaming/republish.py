@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions.events import encode_event
-from shoplake.streaming.sessionizer import event_stream, reject_stream
+from shoplake.sources.stream import read_sink
+from shoplake.streaming.sessionizer import REJECT_SCHEMA, event_stream, reject_stream
+
+MESSAGE_SCHEMA = "partition int, offset bigint, value string"
 
 
 def encoded_stream(messages: DataFrame) -> DataFrame:
@@ -39,7 +42,7 @@ class Republisher:
             q.awaitTermination()
 
     def published(self) -> DataFrame:
-        return self.spark.read.parquet(self.output_dir)
+        return read_sink(self.spark, self.output_dir, MESSAGE_SCHEMA)
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_dir)
+        return read_sink(self.spark, self.rejects_dir, REJECT_SCHEMA)

@@ -24,8 +24,12 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.contracts import BOT_THRESHOLD, WINDOW
 from shoplake.functions.events import EVENT_COLUMNS, decode_messages
 from shoplake.operators import sessions
+from shoplake.sources.stream import read_sink
 
 CONTROL_SCHEMA = "event_time timestamp"
+SUMMARY_SCHEMA = ("session_id string, window_start timestamp, event_count bigint, "
+                  "event_types array<string>, status string")
+REJECT_SCHEMA = "partition int, offset bigint, value string, reason string"
 _FAR_FUTURE = dt.datetime(9000, 1, 1)
 
 
@@ -123,10 +127,10 @@ class Sessionizer:
         self.run_available(messages, with_rejects=False)
 
     def summaries(self) -> DataFrame:
-        return self.spark.read.parquet(self.summaries_dir)
+        return read_sink(self.spark, self.summaries_dir, SUMMARY_SCHEMA)
 
     def rejects(self) -> DataFrame:
-        return self.spark.read.parquet(self.rejects_dir)
+        return read_sink(self.spark, self.rejects_dir, REJECT_SCHEMA)
 
 
 @dataclass
@@ -160,3 +164,6 @@ class ProcessingTimeSessionizer:
                 .option("path", self.summaries_dir)
                 .option("checkpointLocation", self.checkpoint_dir)
                 .trigger(processingTime=self.trigger).start())
+
+    def summaries(self) -> DataFrame:
+        return read_sink(self.spark, self.summaries_dir, SUMMARY_SCHEMA)

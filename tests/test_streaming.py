@@ -195,6 +195,24 @@ def test_processing_time_windows_count_every_event_once(spark, data_small):
     assert set(r.status for r in out.collect()) <= {"normal", "SUSPICIOUS (bot-like)"}
 
 
+def test_sinks_without_rows_can_be_read(spark):
+    # made-up messages for the tests: none at all, only good ones, only a broken one
+    for name, values in {"none": [], "good": [event("a", 1)], "bad": ["{oops"]}.items():
+        root = new_run_dir(spark, f"sinks-{name}")
+        messages(spark, values).write.parquet(f"{root}/in")
+        job = streams.sessionizer_in(spark, root)
+        job.run_available(read_message_files(spark, f"{root}/in"))
+        job.flush(read_message_files(spark, f"{root}/in"))
+        assert [r.session_id for r in job.summaries().collect()] == (["a"] if name == "good" else [])
+        assert job.rejects().count() == (name == "bad")
+
+
+def test_processing_time_job_ends_on_an_empty_topic(spark):
+    root = new_run_dir(spark, "empty-topic")
+    messages(spark, []).write.parquet(f"{root}/click_messages.parquet")
+    assert streams.sessionizer_processing_time(spark, root, timeout_s=60).collect() == []
+
+
 def test_republisher_rejects_equal_batch_rejects(spark, sf_dir):
     from shoplake.streaming.republish import Republisher
 
