@@ -14,7 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, functions as F
 
 from shoplake.llm.blocks import whole_groups
 from shoplake.session import new_run_dir
@@ -119,19 +119,19 @@ def top_products(df: DataFrame, asks: Column, k: int = 10, scale: int = 1024, id
     marks = sorted(set(rows.agg(F.percentile_approx("length", [i / BUCKETS for i in range(1, BUCKETS)])).first()[0] or []))
     bucket = sum((F.col("length") < m).cast("int") for m in marks) if marks else F.lit(0)
     rows = rows.withColumn("bucket", bucket)
-    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / VECTORS).cast("int").alias("blocks"),
-                                       F.max("length").alias("longest"))
+    sizes = rows.groupBy("bucket").agg(F.ceil(F.count("*") / VECTORS).cast("int"), F.max("length")).collect()
     parts = max(1, -(-rows.where("asks").count() // QUERIES))
-    kind = df.schema[vector_column].dataType.simpleString()
 
-    def found_in(which: Column, queries: DataFrame) -> DataFrame:
-        """Best vectors of the buckets where ``which`` holds, for queries that can score there."""
-        held = rows.where(which).join(sizes, "bucket").select(
-            "bucket", F.pmod(F.xxhash64("row"), "blocks").cast("int").alias("block"),
+    def found_in(buckets: list[Row], queries: DataFrame) -> DataFrame:
+        """Best vectors of these buckets (at most ``BUCKETS``), for queries that can score there."""
+        places = F.array(*(F.struct(F.lit(b).alias("bucket"), F.lit(n).alias("blocks"), F.lit(top).alias("longest"))
+                           for b, n, top in buckets))
+        blocks = F.element_at(F.create_map(*(F.lit(x) for b, n, _ in buckets for x in (b, n))), F.col("bucket"))
+        held = rows.where(F.col("bucket").isin([b for b, _, _ in buckets])).select(
+            "bucket", F.pmod(F.xxhash64("row"), blocks).cast("int").alias("block"),
             F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"),
             "row", "id", "vector", "length", F.lit(False).alias("asks"), F.lit(-math.inf).alias("least"))
-        places = sizes.where(which).groupBy().agg(F.collect_list(F.struct("bucket", "blocks", "longest")).alias("places"))
-        asked = (queries.join(places, F.lit(True)).select("row", "id", "vector", "length", "least", F.inline("places"))
+        asked = (queries.select("row", "id", "vector", "length", "least", F.inline(places))
                  .where(F.col("longest") * F.col("length") * (1 + 1e-12) >= F.col("least"))
                  .select("bucket", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
                          F.pmod(F.xxhash64("row"), F.lit(parts)).cast("int").alias("part"),
@@ -141,13 +141,18 @@ def top_products(df: DataFrame, asks: Column, k: int = 10, scale: int = 1024, id
                 .mapInArrow(lambda batches: compare(batches, scale, k), "query long, id long, score long"))
 
     in_order = Window.partitionBy("query").orderBy(F.desc("score"), "id")
-    queries, first = rows.where("asks").drop("asks", "bucket"), F.col("bucket") == 0
-    found_in(first, queries.withColumn("least", F.lit(-math.inf))).write.parquet(f"{folder}/longest")
+    queries = rows.where("asks").drop("asks", "bucket")
+    if not sizes:
+        return spark.createDataFrame([], f"query_id long, rank int, {id_column} long, score long")
+    sizes.sort()
+    found_in(sizes[:1], queries.withColumn("least", F.lit(-math.inf))).write.parquet(f"{folder}/longest")
     longest = spark.read.parquet(f"{folder}/longest")
     least = (longest.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") == k)
              .select(F.col("query").alias("row"), F.col("score").cast("double").alias("least")))
-    rest = found_in(~first, queries.join(least, "row", "left").fillna(-math.inf, ["least"]))
-    best = longest.unionByName(rest).withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k)
+    found = longest
+    if sizes[1:]:
+        found = found.unionByName(found_in(sizes[1:], queries.join(least, "row", "left").fillna(-math.inf, ["least"])))
+    best = found.withColumn("rank", F.row_number().over(in_order)).where(F.col("rank") <= k)
     asked_by = rows.where("asks").select(F.col("row").alias("query"), F.col("id").alias("query_id"))
     return best.join(asked_by, "query").select(
         F.nullif("query_id", F.lit(LAST)).alias("query_id"), F.col("rank").cast("int").alias("rank"),
