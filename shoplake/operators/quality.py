@@ -129,3 +129,30 @@ def kind_failures(contract: TableContract, df: DataFrame, tables: dict[str, Data
     orphans = orphan_values(df, single.column, tables[single.parent], single.parent_column)
     return report.unionByName(orphans.agg(F.coalesce(F.sum("child_rows"), F.lit(0)).alias("failures"))
                               .select(F.lit("foreign_key").alias("check_kind"), "failures"))
+
+
+def with_reasons(contract: TableContract, df: DataFrame, tables: dict[str, DataFrame],
+                 order_by: Sequence[str]) -> DataFrame:
+    """``df`` with ``reasons``: the kinds of rule that each row breaks, in the order of ``CHECK_KINDS``.
+
+    Of rows with the same key (null parts are equal), all but the first in ``order_by`` break the
+    primary key. ``tables`` supplies the parents of foreign keys. Only repeated keys and orphan
+    values are joined back to the rows: usually few, and however often one occurs, it is one row there.
+    """
+    key, place = contract.primary_key, F.struct(*order_by)
+    repeated = (df.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"), F.min(place).alias("_first"))
+                .where(F.col("_n") > 1)
+                .select(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(key)], "_first"))
+    same_key = reduce(lambda a, b: a & b, [df[k].eqNullSafe(repeated[f"_key{i}"]) for i, k in enumerate(key)])
+    flagged = df.join(repeated, same_key, "left")
+    broken: dict[str, list[Column]] = {k: [] for k in CHECK_KINDS}
+    broken["primary_key"] = [F.col("_first").isNotNull() & ~F.col("_first").eqNullSafe(place)]
+    for i, fk in enumerate(contract.foreign_keys):
+        orphans = (orphan_values(df, fk.column, tables[fk.parent], fk.parent_column)
+                   .select(F.col(fk.column).alias(f"_orphan{i}")))
+        flagged = flagged.join(orphans, F.col(fk.column) == F.col(f"_orphan{i}"), "left")
+        broken["foreign_key"].append(F.col(f"_orphan{i}").isNotNull())
+    for _, rule, condition in domain_rules(contract, df):
+        broken[rule].append(condition)
+    reasons = F.array_compact(F.array(*[F.when(_any(conditions), kind) for kind, conditions in broken.items()]))
+    return flagged.select(*df.columns, reasons.alias("reasons"))

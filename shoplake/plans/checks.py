@@ -195,7 +195,7 @@ def data_tests_sql(table: dict[str, str] | None = None) -> str:
 RAW_QUALITY_REPORT_SQL = data_tests_sql()
 
 
-def _domain_sql_conditions(t, renamed: bool = False) -> list[tuple[str, str, str]]:
+def domain_sql_conditions(t, renamed: bool = False) -> list[tuple[str, str, str]]:
     raw = {} if renamed else {new: old for old, new in t.renames.items()}
     out = []
     for c in t.columns:
@@ -217,7 +217,7 @@ def _domain_sql_conditions(t, renamed: bool = False) -> list[tuple[str, str, str
 DOMAIN_VIOLATIONS_SQL = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
     f"SELECT '{t.name}' AS table_name, '{col}' AS column_name, '{rule}' AS rule, "
     f"count(*) FILTER (WHERE {cond}) AS rows FROM raw_{t.name}"
-    for t in TABLES for col, rule, cond in _domain_sql_conditions(t)) + "\n) WHERE rows > 0"
+    for t in TABLES for col, rule, cond in domain_sql_conditions(t)) + "\n) WHERE rows > 0"
 
 
 def _staged_tables_cte() -> str:
@@ -239,7 +239,7 @@ def _staged_tables_cte() -> str:
 
 def _gate_sql_rows(t) -> list[str]:
     conds = {"required": [], "width": [], "int_range": [], "money": []}
-    for _, rule, cond in _domain_sql_conditions(t, renamed=True):
+    for _, rule, cond in domain_sql_conditions(t, renamed=True):
         conds[rule].append(cond)
     fk = [f"({f.column} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM {f.parent} p "
           f"WHERE p.{f.parent_column} = x.{f.column}))" for f in t.foreign_keys]

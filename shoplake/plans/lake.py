@@ -60,10 +60,10 @@ def _counts(frames: dict[str, DataFrame], name_col: str, count_col: str) -> Data
 def snapshot(spark: SparkSession, lake: Lake, names=TABLE_NAMES) -> DataFrame:
     """Copy each loaded table unchanged to its own bronze folder, replacing it.
 
-    A Parquet-to-Parquet copy with no shuffle: scan splits pack small files
-    together and cut large ones, so output files keep a sensible size.
+    Rows are rebalanced before the write, so files have a sensible size whatever the sizes
+    of those that are read.
     """
-    written = [(n, write_replacing(lake.source.read(spark, n), lake.bronze(n))) for n in names]
+    written = [(n, write_replacing(lake.source.read(spark, n).hint("rebalance"), lake.bronze(n))) for n in names]
     return spark.createDataFrame(written, "table_name string, rows_written bigint")
 
 

@@ -66,14 +66,14 @@ def check_before_load(staged: dict[str, DataFrame]) -> None:
 
 
 def prepare(spark: SparkSession, landing: dict[str, DataFrame], work_dir: str,
-            observations: dict[str, Observation]) -> dict[str, DataFrame]:
+            observations: dict[str, Observation], positions: bool = False) -> dict[str, DataFrame]:
     """Stage the landing tables, materialising the shuffled stages under ``work_dir``.
 
     The deduplicated reviews and the patched lookup are written once as
     Parquet and read back, so the gate and the write do not each repeat
     their shuffles. The other tables are narrow projections of their scans.
     """
-    staged = stage(landing, observations)
+    staged = stage(landing, observations, positions)
     for name in SHUFFLED_STAGES:
         path = f"{work_dir}/{name}"
         write_replacing(staged[name], path)

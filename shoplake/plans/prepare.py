@@ -38,30 +38,33 @@ def dedup_reviews(reviews: DataFrame) -> DataFrame:
 
 
 def stage(landing: dict[str, DataFrame],
-          observations: dict[str, Observation] | None = None) -> dict[str, DataFrame]:
+          observations: dict[str, Observation] | None = None,
+          positions: bool = False) -> dict[str, DataFrame]:
     """Renamed, patched and deduplicated tables, values as they arrived.
 
     ``landing`` may hold only some of the tables; the lookup needs the products
     beside it. The frames may carry ``_file``/``_row`` positions; reviews need
     them to tell which copy came first. With ``observations`` the review
     input count (``reviews_in``) and the patched keys (``keys_patched``) are
-    recorded as side effects of whichever action runs the plan.
+    recorded as side effects of whichever action runs the plan. ``positions`` keeps
+    the rows' positions; they are null for added lookup rows.
     """
     obs = observations or {}
     staged = {t.name: rename_columns(landing[t.name], t.renames) for t in TABLES if t.name in landing}
     if "category_translation" in staged:
         products = _without_position(staged["products"])
-        lookup = _without_position(staged["category_translation"]).select(LOOKUP_KEY, LOOKUP_LABEL)
+        lookup = staged["category_translation"]
         fallback = fallback_rows(products, lookup)
         if "keys_patched" in obs:
             fallback = fallback.observe(obs["keys_patched"], F.count(F.lit(1)).alias("rows"))
-        staged["category_translation"] = lookup.unionByName(fallback)
+        staged["category_translation"] = lookup.unionByName(fallback, allowMissingColumns=True).select(
+            LOOKUP_KEY, LOOKUP_LABEL, *(c for c in POSITION if c in lookup.columns))
     if "order_reviews" in staged:
         reviews = staged["order_reviews"]
         if "reviews_in" in obs:
             reviews = reviews.observe(obs["reviews_in"], F.count(F.lit(1)).alias("rows"))
         staged["order_reviews"] = dedup_reviews(reviews)
-    return {name: _without_position(df) for name, df in staged.items()}
+    return staged if positions else {name: _without_position(df) for name, df in staged.items()}
 
 
 def conform_all(staged: dict[str, DataFrame]) -> dict[str, DataFrame]:

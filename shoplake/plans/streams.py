@@ -26,9 +26,9 @@ def replayed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_message_files(spark, tables_dir, f"{CLICK_MESSAGES}.parquet")
 
 
-def sessionizer_in(spark: SparkSession, root: str, delay: str = REPLAY_DELAY) -> Sessionizer:
+def sessionizer_in(spark: SparkSession, root: str, delay: str = REPLAY_DELAY, **settings) -> Sessionizer:
     return Sessionizer(spark, f"{root}/summaries", f"{root}/rejects", f"{root}/checkpoints",
-                       f"{root}/control", delay=delay)
+                       f"{root}/control", delay=delay, **settings)
 
 
 def clickstream_sessionizer_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,6 +40,15 @@ def clickstream_sessionizer_stream(spark: SparkSession, tables_dir: str) -> Data
     return job.summaries()
 
 
+def session_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same job with a sink of JSON records, one a line and without the window; the records read back."""
+    job = sessionizer_in(spark, new_run_dir(spark, "records"), as_records=True)
+    topic = replayed_topic(spark, tables_dir)
+    job.run_available(topic)
+    job.flush(topic)
+    return job.records()
+
+
 def republish_click_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decodable message re-encoded to the output folder, exactly once."""
     root = new_run_dir(spark, "republish")

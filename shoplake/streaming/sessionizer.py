@@ -22,13 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.contracts import BOT_THRESHOLD, WINDOW
-from shoplake.functions.events import EVENT_COLUMNS, decode_messages
+from shoplake.functions.events import EVENT_COLUMNS, decode_messages, encode_summary
 from shoplake.operators import sessions
 from shoplake.sources.stream import read_sink
 
 CONTROL_SCHEMA = "event_time timestamp"
 SUMMARY_SCHEMA = ("session_id string, window_start timestamp, event_count bigint, "
                   "event_types array<string>, status string")
+RECORD_SCHEMA = "session_id string, event_count bigint, event_types array<string>, status string"
 REJECT_SCHEMA = "partition int, offset bigint, value string, reason string"
 _FAR_FUTURE = dt.datetime(9000, 1, 1)
 
@@ -82,6 +83,7 @@ class Sessionizer:
     size: str = WINDOW
     threshold: int = BOT_THRESHOLD
     strict: bool = False
+    as_records: bool = False   # write each summary as a line of JSON, not as a Parquet row
 
     def control(self) -> DataFrame:
         return self.spark.readStream.schema(CONTROL_SCHEMA).parquet(self.control_dir)
@@ -94,13 +96,16 @@ class Sessionizer:
         events = with_heartbeats(event_stream(messages, self.strict), self.control())
         summaries = summary_stream(events, self.delay, self.size, self.threshold)
 
-        def launch(df, path, name):
-            w = (df.writeStream.format("parquet").outputMode("append")
+        def launch(df, path, name, kind="parquet"):
+            w = (df.writeStream.format(kind).outputMode("append")
                  .option("path", path).option("checkpointLocation", f"{self.checkpoint_dir}/{name}"))
             w = w.trigger(availableNow=True) if available_now else \
                 w.trigger(processingTime=processing_time or "5 seconds")
             return w.start()
-        queries = [launch(summaries, self.summaries_dir, "summaries")]
+        if self.as_records:
+            queries = [launch(summaries.select(encode_summary().alias("value")), self.summaries_dir, "summaries", "text")]
+        else:
+            queries = [launch(summaries, self.summaries_dir, "summaries")]
         if with_rejects:
             queries.append(launch(reject_stream(messages), self.rejects_dir, "rejects"))
         return queries
@@ -129,6 +134,11 @@ class Sessionizer:
     def summaries(self) -> DataFrame:
         return read_sink(self.spark, self.summaries_dir, SUMMARY_SCHEMA)
 
+    def records(self) -> DataFrame:
+        """The JSON records of a job that writes them: ``value`` as written, and its four fields."""
+        lines = self.spark.read.schema("value string").text(self.summaries_dir)
+        return lines.select("value", F.inline(F.array(F.from_json("value", RECORD_SCHEMA))))
+
     def rejects(self) -> DataFrame:
         return read_sink(self.spark, self.rejects_dir, REJECT_SCHEMA)
 

@@ -103,6 +103,30 @@ def test_sessionizer_stream_matches_batch_sql(spark, sf_dir, duck):
                 clickstream.SESSION_SUMMARY_SQL)
 
 
+def test_session_records_match_batch_sql(spark, sf_dir, duck):
+    records = streams.session_record_stream(spark, sf_dir)
+    assert records.columns[0] == "value"
+    assert_same(records.drop("value"), duck,
+                f"SELECT session_id, event_count, event_types, status FROM ({clickstream.SESSION_SUMMARY_SQL})")
+
+
+def test_session_records_survive_restarts(spark):
+    root = new_run_dir(spark, "records")
+    job = streams.sessionizer_in(spark, root, as_records=True)
+    # made-up messages for the test: equal summaries in two windows, quotes and other odd letters
+    batches = [[event("a", 1), event('é "日本"\\n🎈', 2, "search")], [event("a", 31)], ["{oops"], [event("a", 61, "checkout")]]
+    for k, batch in enumerate(batches):
+        messages(spark, batch, 10 * k, 10 * k).write.mode("append").parquet(f"{root}/in")
+        job.run_available(read_message_files(spark, f"{root}/in"))   # stop, then restart
+    job.flush(read_message_files(spark, f"{root}/in"))
+    got = sorted(job.records().collect())
+    assert all(json.loads(r.value) == {k: v for k, v in r.asDict().items() if k != "value"} for r in got)
+    assert sorted((r.session_id, r.event_count, *r.event_types) for r in got) == sorted(
+        [("a", 1, "page_view"), ("a", 1, "page_view"), ("a", 1, "checkout"), ('é "日本"\n🎈', 1, "search")])
+    assert all(set(json.loads(r.value)) == {"session_id", "event_count", "event_types", "status"} for r in got)
+    assert job.rejects().count() == 1
+
+
 def test_republish_equals_publish_and_keeps_event_shape(spark, sf_dir):
     streamed = spark_rows(streams.republish_click_stream(spark, sf_dir))[1]
     batch = spark_rows(clickstream.publish_click_events(spark, sf_dir))[1]
