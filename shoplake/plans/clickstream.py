@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from shoplake.functions.events import EVENT_COLUMNS, decode_messages, encode_event, encode_summary
 from shoplake.operators import sessions
-from shoplake.operators.lateness import late_drops
 from shoplake.operators.rows import first_per_key
 from shoplake.session import new_run_dir
 from shoplake.sources.landing import read_click_messages
@@ -92,18 +91,6 @@ def session_gap_sessions(spark: SparkSession, tables_dir: str,
     return sessions.gap_sessions(decode_click_events(spark, tables_dir), gap)
 
 
-def late_event_drops(spark: SparkSession, tables_dir: str, delay_s: int = 60,
-                     batch_s: int = 10) -> DataFrame:
-    """Events a 1-minute watermark would drop from 10-second micro-batches, per window.
-
-    The events are read twice, for the watermarks and for the windows, so the needed
-    columns are decoded once and written to the run folder.
-    """
-    path = f"{new_run_dir(spark, 'lateness')}/events"
-    decode_click_events(spark, tables_dir).select("session_id", "arrival", "event_time").write.parquet(path)
-    return late_drops(spark.read.parquet(path), delay_s * 1_000_000, batch_s * 1_000_000)
-
-
 def active_sessions_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct active sessions per 30 s event-time window."""
     return sessions.active_sessions(decode_click_events(spark, tables_dir))

@@ -16,6 +16,7 @@ from shoplake.plans.clickstream import valid_events
 from shoplake.session import new_run_dir
 from shoplake.sources.landing import CLICK_MESSAGES, read_click_messages
 from shoplake.sources.stream import read_message_files
+from shoplake.streaming.late_rows import LateAwareSessionizer, late_by_window
 from shoplake.streaming.republish import Republisher
 from shoplake.streaming.sessionizer import ProcessingTimeSessionizer, Sessionizer
 
@@ -26,9 +27,10 @@ def replayed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_message_files(spark, tables_dir, f"{CLICK_MESSAGES}.parquet")
 
 
-def sessionizer_in(spark: SparkSession, root: str, delay: str = REPLAY_DELAY, **settings) -> Sessionizer:
-    return Sessionizer(spark, f"{root}/summaries", f"{root}/rejects", f"{root}/checkpoints",
-                       f"{root}/control", delay=delay, **settings)
+def sessionizer_in(spark: SparkSession, root: str, delay: str = REPLAY_DELAY,
+                   kind: type[Sessionizer] = Sessionizer, **settings) -> Sessionizer:
+    return kind(spark, f"{root}/summaries", f"{root}/rejects", f"{root}/checkpoints",
+                f"{root}/control", delay=delay, **settings)
 
 
 def clickstream_sessionizer_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -49,6 +51,13 @@ def session_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.records()
 
 
+def late_event_drops(spark: SparkSession, messages: DataFrame, delay: str = "1 minute") -> DataFrame:
+    """Valid events that a stream of messages brings after their window was closed, counted by window."""
+    job = sessionizer_in(spark, new_run_dir(spark, "late"), delay, kind=LateAwareSessionizer)
+    job.run_available(messages)
+    return late_by_window(job.late())
+
+
 def republish_click_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decodable message re-encoded to the output folder, exactly once."""
     root = new_run_dir(spark, "republish")

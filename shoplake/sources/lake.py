@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def write_replacing(df: DataFrame, path: str) -> int:
@@ -24,14 +25,15 @@ def ensure_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}{where}")
 
 
-def register_parquet_table(spark: SparkSession, name: str, path: str) -> None:
+def register_parquet_table(spark: SparkSession, name: str, path: str, schema: StructType | None = None) -> None:
     """Point catalog table ``name`` at the Parquet files under ``path``.
 
     An earlier entry of that name is replaced. The table is external, so
-    replacing or dropping the entry never touches the files.
+    replacing or dropping the entry never touches the files. Without a ``schema``
+    it has the columns of one of its files.
     """
     spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
 
 def replace_view(spark: SparkSession, name: str, select_sql: str) -> None:

@@ -93,23 +93,25 @@ class Sessionizer:
               with_rejects: bool = True) -> list[StreamingQuery]:
         """Start the summary query and (unless told not to) the rejects query."""
         self._ensure_control()
-        events = with_heartbeats(event_stream(messages, self.strict), self.control())
-        summaries = summary_stream(events, self.delay, self.size, self.threshold)
 
-        def launch(df, path, name, kind="parquet"):
-            w = (df.writeStream.format(kind).outputMode("append")
+        def launch(df, path, name, kind="parquet", by=()):
+            w = (df.writeStream.format(kind).outputMode("append").partitionBy(*by)
                  .option("path", path).option("checkpointLocation", f"{self.checkpoint_dir}/{name}"))
             w = w.trigger(availableNow=True) if available_now else \
                 w.trigger(processingTime=processing_time or "5 seconds")
             return w.start()
-        if self.as_records:
-            queries = [launch(summaries.select(encode_summary().alias("value")), self.summaries_dir, "summaries", "text")]
-        else:
-            queries = [launch(summaries, self.summaries_dir, "summaries")]
+        events = with_heartbeats(event_stream(messages, self.strict), self.control())
+        queries = [self.start_summaries(events, launch)]
         if with_rejects:
             queries.append(launch(reject_stream(messages), self.rejects_dir, "rejects"))
         return queries
 
+    def start_summaries(self, events: DataFrame, launch) -> StreamingQuery:
+        summaries = summary_stream(events, self.delay, self.size, self.threshold)
+        if self.as_records:
+            return launch(summaries.select(encode_summary().alias("value")), self.summaries_dir, "summaries", "text")
+        return launch(summaries, self.summaries_dir, "summaries")
+
     def run_available(self, messages: DataFrame, with_rejects: bool = True) -> None:
         """Process everything available now, then stop (resumable from the checkpoint)."""
         for q in self.start(messages, available_now=True, with_rejects=with_rejects):

@@ -7,12 +7,12 @@ import json
 
 import pytest
 
-from shoplake.operators.lateness import late_drops
 from shoplake.operators.sessions import session_summary
 from shoplake.plans import clickstream, streams
 from shoplake.plans.clickstream import valid_events
 from shoplake.session import new_run_dir
 from shoplake.sources.stream import MESSAGE_SCHEMA, read_message_files
+from shoplake.streaming.late_rows import LateAwareSessionizer, late_by_window
 from shoplake.streaming.sessionizer import Sessionizer
 from tests.compare import assert_same, spark_rows
 
@@ -114,7 +114,7 @@ def test_session_records_survive_restarts(spark):
     root = new_run_dir(spark, "records")
     job = streams.sessionizer_in(spark, root, as_records=True)
     # made-up messages for the test: equal summaries in two windows, quotes and other odd letters
-    batches = [[event("a", 1), event('é "日本"\\n🎈', 2, "search")], [event("a", 31)], ["{oops"], [event("a", 61, "checkout")]]
+    batches = [[event("a", 1), event('é "日本"\n🎈', 2, "search")], [event("a", 31)], ["{oops"], [event("a", 61, "checkout")]]
     for k, batch in enumerate(batches):
         messages(spark, batch, 10 * k, 10 * k).write.mode("append").parquet(f"{root}/in")
         job.run_available(read_message_files(spark, f"{root}/in"))   # stop, then restart
@@ -157,24 +157,24 @@ def test_encoded_summaries_parse_back(spark, sf_dir):
             "event_types": list(r.event_types), "status": r.status}
 
 
-def test_late_drops_match_a_brute_force_replay(spark):
-    # made-up events: (session, event second, arrival second)
-    rows = [("s1", 0, 0), ("s1", 5, 5), ("s2", 100, 100), ("s1", 6, 101), ("s3", 29, 125),
-            ("s2", 200, 200), ("s4", 95, 205), ("s4", 150, 206), ("s5", 260, 300)]
-    df = spark.createDataFrame(
-        [(s, T0 + dt.timedelta(seconds=e), T0 + dt.timedelta(seconds=a)) for s, e, a in rows],
-        "session_id string, event_time timestamp, arrival timestamp")
-    delay, batch = 10, 10
-    expected: dict[int, int] = {}
-    for s, e, a in rows:
-        before = [e2 for _, e2, a2 in rows if a2 // batch < a // batch]
-        mark = (max(before) - delay) if before else None
-        end = (e // 30) * 30 + 30
-        if mark is not None and end <= mark:
-            expected[(e // 30) * 30] = expected.get((e // 30) * 30, 0) + 1
-    got = {int((r.window_start - T0.replace(tzinfo=None)).total_seconds()): r.dropped_events
-           for r in late_drops(df, delay * 1_000_000, batch * 1_000_000).collect()}
-    assert got == expected and expected
+def test_late_rows_and_summaries_hold_every_event_once(spark):
+    # made-up messages for the test, one batch each; the job is stopped and restarted after every one
+    batches = [[event("a", s) for s in (1, 2)] + ["{oops"], [event("b", 100)], [event("a", 3), event("c", 95), event("a", 3)],
+               [event("d", 1000)], [event("a", 999, "search"), event("b", 90), event("a", 29)], [event("e", 2000)]]
+    root = new_run_dir(spark, "late")
+    job = streams.sessionizer_in(spark, root, "10 seconds", kind=LateAwareSessionizer)
+    for k, batch in enumerate(batches):
+        messages(spark, batch, 10 * k, 10 * k).coalesce(1).write.mode("append").parquet(f"{root}/in")
+        job.run_available(read_message_files(spark, f"{root}/in"))
+    job.flush(read_message_files(spark, f"{root}/in"))
+    events = valid_events(spark.read.parquet(f"{root}/in"))
+    late = job.late()
+    assert sorted((r.session_id, r.offset) for r in late.collect()) == [("a", 20), ("a", 22), ("a", 42), ("b", 41)]
+    on_time = events.join(late.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    assert spark_rows(job.summaries()) == spark_rows(session_summary(on_time))
+    assert job.rejects().count() == 1
+    counts = {r.window_start.minute * 60 + r.window_start.second: tuple(r)[1:] for r in late_by_window(late).collect()}
+    assert counts == {0: (3, 1, 12.0), 90: (1, 1, 41.0 - 120)}
 
 
 def test_sessionizer_stream_on_odd_rows(spark, odd_dir, duck_odd):
@@ -189,24 +189,6 @@ def test_republish_on_odd_rows(spark, odd_dir):
         [(p, o, json.loads(v)) for p, o, v in batch]
 
 
-def test_late_drops_predict_what_the_streaming_watermark_drops(spark):
-    # made-up events, one message per 10-second arrival batch: (session, event second)
-    plan = [("a", 100), ("b", 200), ("c", 150), ("d", 205), ("e", 185), ("f", 300), ("g", 10)]
-    root = new_run_dir(spark, "late")
-    job = Sessionizer(spark, f"{root}/s", f"{root}/r", f"{root}/c", f"{root}/ctl",
-                      delay="10 seconds")
-    for k, (s, sec) in enumerate(plan):
-        messages(spark, [event(s, sec)], k, 10 * k).coalesce(1) \
-            .write.mode("append").parquet(f"{root}/in")
-        job.run_available(read_message_files(spark, f"{root}/in"))   # one batch per file
-    job.flush(read_message_files(spark, f"{root}/in"))
-    kept = {r.session_id for r in job.summaries().collect()}
-    events = valid_events(spark.read.parquet(f"{root}/in"))
-    predicted = late_drops(events, 10_000_000, 10_000_000)
-    assert sum(r.dropped_events for r in predicted.collect()) == len(plan) - len(kept)
-    assert kept == {"a", "b", "d", "e", "f"}
-
-
 def test_processing_time_windows_count_every_event_once(spark, data_small):
     from pyspark.sql import functions as F
 
