@@ -24,6 +24,8 @@ from shoplake.llm.texts import WordCodes, map_texts
 
 SPACE = "▁"
 NONE = np.iinfo(np.int32).max
+#: Longer words are worked on in parts of about this many characters, cut where no piece crosses.
+LONG = 256
 codecs.register_error("each_byte", lambda e: ("�", e.start + 1))
 
 
@@ -55,6 +57,8 @@ class PieceModel:
             if len(p) == 1:
                 self.symbol[ord(p)] = i
         self.first_byte = sp.piece_to_id("<0x00>")
+        self.pieces, self.chars = pieces, np.array([len(p) for p in pieces])
+        self.chars[self.first_byte: self.first_byte + 256] = (np.arange(256) & 0xC0) != 0x80
         texts = [b"" if sp.is_control(i) else " ⁇ ".encode() if sp.is_unknown(i)
                  else bytes([int(p[3:5], 16)]) if sp.is_byte(i) else p.replace(SPACE, " ").encode()
                  for i, p in enumerate(pieces)]
@@ -71,6 +75,39 @@ class PieceModel:
 
     def merge(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words end to end, and the number of ids of each."""
+        parts = [self.parts(w) if len(w) > 2 * LONG else [w] for w in words]
+        ids, lengths = self.merge_parts([p for own in parts for p in own])
+        return ids, sums(lengths, bounds(np.array([len(own) for own in parts], np.int64)))
+
+    def parts(self, word: str) -> list[str]:
+        """Cut a long word so that its parts' ids, end to end, are its own.
+
+        That holds if at every cut the two pieces beside it, encoded together, stay as they are:
+        no join can then be the first to cross a cut. Cuts are tried where a short stretch of the
+        word has an edge between pieces; those that fail the test are given up.
+        """
+        middles, reach = np.arange(LONG, len(word) - LONG // 2, LONG), LONG // 4
+        ids, lengths = self.merge_parts([word[x - reach: x + reach] for x in middles])
+        ends = [np.cumsum(self.chars[own]) for own in np.split(ids, np.cumsum(lengths)[:-1])]
+        cuts = np.array([x - reach + e[np.abs(e - reach).argmin()] for x, e in zip(middles, ends)], np.int64)
+        while True:
+            edges = [0, *cuts.tolist(), len(word)]
+            parts = [word[a:b] for a, b in zip(edges[:-1], edges[1:])]
+            ids, lengths = self.merge_parts(parts)
+            at = np.cumsum(lengths)[:-1]
+            beside = np.stack([ids[at - 1], ids[at]], axis=1)
+            holds = ((beside >= self.first_byte) & (beside < self.first_byte + 256)).any(axis=1)   # bytes join nothing
+            asked = np.flatnonzero(~holds)
+            joined, n = self.merge_parts([self.pieces[a] + self.pieces[b] for a, b in beside[asked].tolist()])
+            start = np.cumsum(n) - n
+            two = np.flatnonzero(n == 2)
+            holds[asked[two]] = (joined[start[two]] == beside[asked[two], 0]) & (joined[start[two] + 1] == beside[asked[two], 1])
+            if holds.all():
+                return parts
+            cuts = cuts[holds]
+
+    def merge_parts(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`merge`, with a number of rounds that grows with the longest word."""
         symbols = self.symbol[np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)]
         word = np.repeat(np.arange(len(words)), np.fromiter(map(len, words), np.int64, len(words)))
         done: list[tuple[np.ndarray, np.ndarray]] = []

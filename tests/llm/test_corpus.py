@@ -199,11 +199,19 @@ def test_mix_uses_every_document_and_keeps_the_limit(spark):
 def test_licences_are_recognised_by_family(docs_of):
     rng = random.Random(6)
     rows = [(i, "\n".join(" ".join(prose(rng, 12)) for _ in range(4))) for i in range(40)]
-    rows += [(100, "some text\nReleased under the MIT License."), (101, "He lost his driving license."), (102, None),
-             (103, "licensed under the Apache License, Version 2.0"), (104, "All rights reserved.")]
-    df = docs_of(rows)
-    found = {r.doc_id: r.family for r in license_scan.find_notices(df, *license_scan.train(df)).collect()}
-    assert found == {100: "mit", 101: "unknown", 103: "apache", 104: "reserved"}
+    notices = {   # none of these stands among the notices that the model learns from
+        "You may use this tool under GPLv3.": "gpl", "BSD-3-Clause": "bsd", "// SPDX-License-Identifier: Apache-2.0": "apache",
+        "This library is LGPL-2.1 or later.": "lgpl", "Its code is covered by the AGPLv3.": "agpl",
+        "Licensed under the GNU Affero General Public License v3.0": "agpl", "Photos: CC BY-SA 4.0, by the author": "cc",
+        "some text\nReleased under the MIT License.": "mit", "Published (2021) - all rights reserved worldwide": "reserved",
+        "Permission is hereby granted, free of\ncharge, to any person obtaining a\ncopy of this software and its manual": "mit",
+        " ".join(prose(rng, 3000)) + " You can redistribute it under the\nMozilla Public\nLicense.": "mozilla"}
+    rows += [(100 + i, text) for i, text in enumerate(notices)]
+    rows += [(200, "He lost his driving license."), (201, None), (202, ""), (203, "MIT students met. Er kam mit ihr.")]
+    found = license_scan.find_notices(docs_of(rows, "family string")).collect()
+    assert {r.doc_id: r.family for r in found if r.family != "unknown"} == {100 + i: f for i, f in enumerate(notices.values())}
+    assert all(r.doc_id >= 100 for r in found) and len(found) <= len(notices) + 1
+    assert license_scan.find_notices(docs_of([])).collect() == []
 
 
 def test_digest_of_an_untouched_text(docs_of):

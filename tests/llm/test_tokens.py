@@ -37,6 +37,16 @@ def test_pieces_equal_the_library(docs_of):
         assert row.decoded == library.decode(expected)
 
 
+def test_pieces_of_long_words_equal_the_library(docs_of):
+    rng = random.Random(8)
+    texts = ["".join(rng.choice("etaoinshrdlu") for _ in range(1_000_000)), "a" * 5001, "ab" * 4000, "=" * 3001 + "x",
+             "".join(rng.choice(["日本", "é", "the", "ing", "🎈", "=="]) for _ in range(9000))]
+    texts += ["".join(rng.choice(["a", "th", "the", "in", "er", "==", "é"]) for _ in range(700)) for _ in range(40)]
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    for row in pieces.encode_texts(docs_of(list(enumerate(texts))), MODEL).collect():
+        assert row.ids == library.encode(texts[row.doc_id])
+
+
 def test_pieces_of_an_empty_table_and_null_ids(docs_of):
     assert pieces.encode_texts(docs_of([]), MODEL).collect() == []
     assert [r.doc_id for r in pieces.encode_texts(docs_of([(None, "a"), (None, "a")]), MODEL).collect()] == [None] * 2
