@@ -59,6 +59,11 @@ def duck(sf_dir):
     return duck_over(sf_dir)
 
 
+@pytest.fixture(scope="session")
+def duck_small(data_small):
+    return duck_over(data_small)
+
+
 @pytest.fixture(scope="session")
 def duck_odd(odd_dir):
     return duck_over(odd_dir)
