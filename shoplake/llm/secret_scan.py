@@ -8,12 +8,13 @@ Boolean trigram query, and a rule without mandatory trigrams runs on all.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
+from shoplake.llm.arrays import replace_spans, running, worked_out_once
 from shoplake.llm.texts import free_name
 from shoplake.llm.trigram_query import holds, query_of, trigrams
+from shoplake.session import new_run_dir
 
 SPANS = "array<struct<start:int,rule:int,end:int>>"
 
@@ -28,11 +29,13 @@ class Rule:
     least: int = 0
 
 
-#: A private key: its BEGIN line and all up to its END line. If that is missing, fields, long
-#: base64 runs and further lines of nothing but base64; line ends may be escaped, as in JSON.
+#: A private key: its BEGIN line and, if a long base64 run comes next, all up to its END line. If
+#: that is missing, fields, long base64 runs and further lines of nothing but base64. Line ends
+#: may be escaped, as in JSON.
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"
-    r"(?:(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
+    r"""(?:(?=(?:[\s"'+,;>]|\\[nrt]|(?:Proc-Type|DEK-Info):[^\n\\]*+)*+[A-Za-z0-9+/]{24})"""
+    r"(?:[^-]++|-(?!----))*+-----END [A-Z ]{0,40}PRIVATE KEY-----"
     r"""|(?:(?:[\s"',>]|\\[nrt])*+(?:(?:Proc-Type|DEK-Info):[^\n\\]*+|[A-Za-z0-9+/]{24,}+={0,2}+)"""
     r"""|[\x20\t\r"',]*+(?:\n|(?:\\r)?\\n)[\x20\t"'>]*+[A-Za-z0-9+/]++={0,2}+(?=["']|[\x20\t\r,]*+(?![^\n\\])))*+)""")
 
@@ -72,15 +75,14 @@ def spans_of(text: Column, number: int, rule: Rule) -> Column:
                          F.transform(F.regexp_extract_all(text, pattern, F.lit(0)), F.length).alias("hit"),
                          F.transform(F.regexp_extract_all(text, pattern, F.lit(rule.group)), F.length).alias("value"))
 
-    def step(state: Column, part: Column) -> Column:
-        start = state["at"] + part["gap"]
-        end = start + F.coalesce(part["hit"], F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(number).alias("rule"), end.alias("end")))
-        return F.struct(end.alias("at"), F.when(part["value"] >= rule.least, F.concat(state["spans"], span))
-                        .otherwise(state["spans"]).alias("spans"))
+    def spans(found: Column) -> Column:
+        before = running(F.transform(found, lambda p: p["gap"] + F.coalesce(p["hit"], F.lit(0))), lambda a, b: a + b)
+        long = F.filter(F.arrays_zip(found.alias("part"), before.alias("at")), lambda x: x["part"]["value"] >= rule.least)
+        return F.transform(long, lambda x: F.struct(
+            (x["at"] + x["part"]["gap"]).alias("start"), F.lit(number).alias("rule"),
+            (x["at"] + x["part"]["gap"] + x["part"]["hit"]).alias("end")))
 
-    none = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(parts, none, step)["spans"]
+    return worked_out_once(parts, spans)
 
 
 def find_secrets(df: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str = "doc_id",
@@ -93,7 +95,10 @@ def find_secrets(df: DataFrame, rules: tuple[Rule, ...] = RULES, id_column: str
     If a column is named like the result, the result's name gets underscores (it comes last).
     """
     wanted = set().union(*(trigrams(query_of(r.pattern)) for r in rules))
-    found = candidates(trigram_index(df, wanted, id_column, text_column), rules)
+    folder = new_run_dir(df.sparkSession, "secrets")
+    # Written first: once the candidates' size is known, few of them reach the texts without moving those.
+    candidates(trigram_index(df, wanted, id_column, text_column), rules).write.parquet(f"{folder}/candidates")
+    found = df.sparkSession.read.parquet(f"{folder}/candidates")
     mark, here = free_name(df, "rules_here"), free_name(df, "id_here")
     rows = df.join(found.select(F.col("id").alias(here), F.col("rules").alias(mark)),
                    F.col(id_column).eqNullSafe(F.col(here)), "left")
@@ -109,18 +114,8 @@ def without_secrets(df: DataFrame, rules: tuple[Rule, ...] = RULES, mask: str =
     Overlapping spans are replaced together. No row is dropped; a null text stays null.
     """
     found = find_secrets(df, rules)
-    text = F.col("text")
-
-    def step(state: Column, span: Column) -> Column:
-        gap = F.substring(text, state["at"] + 1, span["start"] - state["at"])
-        return F.struct(F.greatest(state["at"], span["end"]).alias("at"),
-                        F.when(span["start"] < state["at"], state["parts"])
-                        .otherwise(F.concat(state["parts"], F.array(gap, F.lit(mask)))).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    clean = F.aggregate(found.columns[-1], start, step, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    clean = F.when(F.size(found.columns[-1]) > 0, clean).otherwise(text)
+    spans = F.col(found.columns[-1])
+    clean = F.when(F.size(spans) > 0, replace_spans(F.col("text"), spans, mask)).otherwise(F.col("text"))
     changed = found.withColumn("text", clean).select(df.columns)
     return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in df.columns else changed
 
