@@ -65,7 +65,7 @@ def signatures(keys: np.ndarray, at: np.ndarray, bands: int, rows: int) -> np.nd
 
 
 def sketch(df: DataFrame, bands: int, rows: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``id``, ``class`` (fingerprint of the words in order; null without words), ``n_words``, ``bands``."""
+    """``id``, ``text_hash``, ``class`` (fingerprint of the words in order; null without words), ``n_words``, ``bands``."""
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = words_of(batch["text"])
@@ -78,11 +78,11 @@ def sketch(df: DataFrame, bands: int, rows: int, id_column: str = "doc_id", text
         name = [None if not m else k.tobytes() for k, m in zip(key, n)]
         found = signatures(*runs_of(words), bands, rows).view(np.int64)
         lists = pa.ListArray.from_arrays(pa.array(np.arange(len(n) + 1) * bands, pa.int32()), pa.array(found.ravel()))
-        return pa.RecordBatch.from_arrays([batch["id"], pa.array(name, pa.binary()), pa.array(n), lists],
-                                          names=["id", "class", "n_words", "bands"])
+        return pa.RecordBatch.from_arrays([batch["id"], batch["text_hash"], pa.array(name, pa.binary()), pa.array(n), lists],
+                                          names=["id", "text_hash", "class", "n_words", "bands"])
 
-    rows_in = df.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    return map_texts(rows_in, "text", work, f"id {rows_in.schema['id'].dataType.simpleString()}, class binary, "
+    rows_in = df.select(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("text_hash"), F.col(text_column).alias("text"))
+    return map_texts(rows_in, "text", work, f"id {rows_in.schema['id'].dataType.simpleString()}, text_hash long, class binary, "
                                             "n_words long, bands array<long>")
 
 
@@ -147,18 +147,20 @@ def near_duplicates(df: DataFrame, similarity: float = 0.8, recall: float = 0.99
     """Group documents that are alike, directly or over others.
 
     Returns for every row its id, ``group_id`` (smallest id in its group), ``n_links`` (other
-    rows at least ``similarity`` alike) and ``n_words``. Texts are sets of five-word runs; one
-    of fewer than five words is a single run of its own, so only copies match it. A null or
-    blank text links with nothing. Rows that repeat, ids included, count as copies. At
-    ``recall`` of the pairs just at ``similarity`` are found, and more of those above it.
+    rows at least ``similarity`` alike), ``n_words``, and the text's hash with ``is_first``, which
+    is true for one text of each group. Texts are sets of five-word runs; one of fewer than five
+    words is a single run of its own, so only copies match it. A null or blank text links with
+    nothing. Rows that repeat, ids included, count as copies; ids may be null or stand for several
+    texts. At ``recall`` of the pairs just at ``similarity`` are found, and more of those above it.
     """
     spark = df.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     bands, rows = bands_for(similarity, recall)
     sketch(df, bands, rows, id_column, text_column).write.parquet(f"{folder}/sketches")
     sketches = spark.read.parquet(f"{folder}/sketches")
+    place = F.struct(F.col("id").isNull().alias("nameless"), "id", "text_hash")   # an id may stand for several texts
     (sketches.where("class is not null").groupBy("class")
-     .agg(F.count("*").alias("copies"), F.min("id").alias("id"), F.first("n_words").alias("n_words"),
+     .agg(F.count("*").alias("copies"), F.min(place).alias("place"), F.first("n_words").alias("n_words"),
           F.first("bands").alias("bands")).write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
 
@@ -174,9 +176,9 @@ def near_duplicates(df: DataFrame, similarity: float = 0.8, recall: float = 0.99
                    F.map_from_entries(F.collect_list(F.struct("band", "bucket"))).alias("at"))
               .withColumn("buckets", F.transform(F.sequence(F.lit(0), F.lit(bands - 1)),
                                                  lambda k: F.coalesce(F.col("at")[k], F.lit(0)))))
-    wanted = classes.join(member, "class").select("class", "copies", "id", "in", "buckets")
-    texts = df.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
-    members = (wanted.join(texts, F.col("id").eqNullSafe(F.col("doc")))
+    wanted = classes.join(member, "class").select("class", "copies", "place", "in", "buckets")
+    texts = df.select(F.col(id_column).alias("doc"), F.xxhash64(text_column).alias("hash"), F.col(text_column).alias("text"))
+    members = (wanted.join(texts, F.col("place.id").eqNullSafe(F.col("doc")) & (F.col("place.text_hash") == F.col("hash")))
                .select("class", "copies", "buckets", "text", F.inline("in")))
     (in_block_pairs(members, "bucket", "blocks", "class")
      .mapInArrow(lambda batches: links_in_groups(batches, similarity), "a binary, links long, b binary")
@@ -186,26 +188,27 @@ def near_duplicates(df: DataFrame, similarity: float = 0.8, recall: float = 0.99
     found = (classes.join(links.groupBy(F.col("a").alias("class")).agg(F.sum("links").alias("links")), "class", "left")
              .join(components(links.select("a", "b")).withColumnRenamed("node", "class"), "class", "left")
              .withColumn("component", F.coalesce("component", "class")))
-    groups = found.groupBy("component").agg(F.min("id").alias("group_id"))
+    groups = found.groupBy("component").agg(F.min("place").alias("first"))
     found = found.join(groups, "component").select(
-        "class", "group_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        "class", "first", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     return sketches.join(found, "class", "left").select(
-        F.col("id").alias(id_column), F.coalesce("group_id", "id").alias("group_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_words")
+        F.col("id").alias(id_column), F.coalesce("first.id", "id").alias("group_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_words", "text_hash",
+        (F.col("first").isNull() | F.col("first").eqNullSafe(place)).alias("is_first"))
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of near copies among all documents, with each document's number of links."""
-    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet"))
+    return near_duplicates(spark.read.parquet(f"{tables_dir}/documents.parquet")).drop("text_hash", "is_first")
 
 
 def keep_first(df: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """One row of each group of near copies: the one with the smallest ``doc_id``.
+    """One row of each group of near copies: the one with the smallest ``doc_id`` (a null one is last).
 
     Rows with the same id and text are copies, of which one stays; a row without words is in
     no group and stays. All columns pass through.
     """
-    groups = near_duplicates(df, similarity)
-    first = groups.where("n_words = 0 or doc_id <=> group_id").select(F.col("doc_id").alias("first")).distinct()
-    return (df.join(first, F.col("doc_id").eqNullSafe(F.col("first"))).drop("first")
-            .dropDuplicates(["doc_id", "text"]))
+    first = (near_duplicates(df, similarity).where("is_first")
+             .select(F.col("doc_id").alias("first"), F.col("text_hash").alias("first_hash")).distinct())
+    same = F.col("doc_id").eqNullSafe(F.col("first")) & (F.xxhash64("text") == F.col("first_hash"))
+    return df.join(first, same, "left_semi").dropDuplicates(["doc_id", "text"])
