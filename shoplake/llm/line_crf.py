@@ -51,7 +51,7 @@ def viterbi(features: np.ndarray, offsets: np.ndarray, weights: Weights) -> np.n
 
 
 def fit(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, rounds: int = 150,
-        rate: float = 0.1, shrink: float = 1e-3) -> Weights:
+        rate: float = 0.1, shrink: float = 1e-5) -> Weights:
     """Weights by gradient ascent on the mean log-likelihood of the given labels."""
     _, steps = by_position(offsets)
     n, k = features.shape
@@ -82,3 +82,14 @@ def fit(features: np.ndarray, labels: np.ndarray, offsets: np.ndarray, rounds: i
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         theta = theta + rate * (mean / (1 - 0.9**turn)) / (np.sqrt(square / (1 - 0.999**turn)) + 1e-8)
     return Weights(theta[: 2 * k].reshape(k, 2), theta[2 * k:].reshape(2, 2))
+
+
+def line_labels(features: np.ndarray, labels: np.ndarray, trust: float = 1.0) -> np.ndarray:
+    """Labels of single lines, where only those of their documents are known.
+
+    Each line starts with its document's label. A model of single lines then tells which lines
+    look like the other kind, and they change sides unless the evidence is weaker than
+    ``trust`` (in log-odds), so a good document may hold boilerplate and a bad one content.
+    """
+    alone = fit(features, labels, np.arange(len(features) + 1)).emit
+    return (features @ (alone[:, 1] - alone[:, 0]) + trust * (2 * labels - 1) > 0).astype(labels.dtype)

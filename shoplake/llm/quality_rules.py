@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
-from shoplake.llm.line_crf import Weights, fit, viterbi
+from shoplake.llm.line_crf import Weights, fit, line_labels, viterbi
 from shoplake.llm.ragged import bounds, sums
 from shoplake.llm.texts import Words, free_name, grams, map_texts, words_of
 
@@ -88,18 +88,21 @@ def measured(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray, np.nda
     return figures, features, by_text, n_line
 
 
-def fit_lines(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Weights:
+def fit_lines(docs: DataFrame, labels: DataFrame, most: int = 4000, most_lines: int = 100) -> Weights:
     """Fit the line model on at most ``most`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); every line takes its document's
-    label. Without labels all weights are 0 and every line counts as content.
+    ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad); the lines' own labels are worked
+    out from it. Of a document with more than ``most_lines`` lines the middle ones are used, so
+    the fit's time and memory are bounded. Without labels all weights are 0 and every line
+    counts as content.
     """
     chosen = (labels.where("doc_id is not null and quality in (0, 1)").select("doc_id", "quality")
               .orderBy(F.xxhash64("doc_id"), "quality").limit(most))
 
     def measure(batch: pa.RecordBatch) -> pa.RecordBatch:
         _, features, at, _ = measured(batch["text"])
-        rows = [features[a:b].ravel() for a, b in zip(at[:-1], at[1:])]
+        skip = np.maximum(np.diff(at) - most_lines, 0) // 2
+        rows = [features[a: min(a + most_lines, b)].ravel() for a, b in zip(at[:-1] + skip, at[1:])]
         return pa.RecordBatch.from_arrays([batch["quality"].cast(pa.int32()), pa.array(rows, pa.list_(pa.float64()))],
                                           names=["quality", "features"])
 
@@ -110,7 +113,8 @@ def fit_lines(docs: DataFrame, labels: DataFrame, most: int = 4000) -> Weights:
         return Weights(np.zeros((9, 2)), np.zeros((2, 2)))
     lengths = np.array([len(p) for p in parts])
     labels_of = np.repeat([r.quality for r in rows if r.features], lengths)
-    return fit(np.concatenate(parts), labels_of, bounds(lengths))
+    features = np.concatenate(parts)
+    return fit(features, line_labels(features, labels_of), bounds(lengths))
 
 
 def judge(df: DataFrame, weights: Weights, min_content: float = 0.5, text_column: str = "text",
