@@ -60,30 +60,30 @@ def schedule(df: DataFrame, max_repeats: float | None = 2.0, max_entropy: float
     ``pass`` (1 for its first use), ``block`` and ``place`` in the block. Without a ``budget``
     of tokens, the mix is as large as it takes to use every document; with one, a source may
     end within a pass, after the document that reaches its quota. Null is a source of its own,
-    rows of one source and id go together, and documents without tokens come first in their
-    source. The seed fixes the result.
+    rows of one source and id go together, and a document without tokens counts as one token, so
+    that it has a place like any other. The seed fixes the result.
     """
     spark = df.sparkSession
     folder = new_run_dir(spark, "mixing")
-    (df.groupBy("source", "doc_id").agg(F.sum(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0))).alias("tokens"))
+    n = F.greatest(F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)), F.lit(1))
+    (df.groupBy("source", "doc_id").agg(F.sum(n).alias("tokens"))
      .write.parquet(f"{folder}/sizes"))
     sizes = spark.read.parquet(f"{folder}/sizes")
     sizes.groupBy("source").agg(F.sum("tokens").alias("tokens")).write.parquet(f"{folder}/totals")
     totals = spark.read.parquet(f"{folder}/totals")
     exponent = tempered_exponent(totals, max_repeats, max_entropy)
-    weight = F.when(F.col("tokens") > 0, F.pow(F.col("tokens").cast("double"), F.lit(exponent))).otherwise(0.0)
-    weighed, largest, filled = totals.select(F.sum(weight), F.max(F.col("tokens") / weight), F.sum("tokens")).first()
-    scale = (budget / weighed if budget is not None else largest) if filled else 0.0
+    weight = F.pow(F.col("tokens").cast("double"), F.lit(exponent))
+    weighed, largest = totals.select(F.sum(weight), F.max(F.col("tokens") / weight)).first()
+    scale = (budget / weighed if budget is not None else largest) if weighed else 0.0
     blocks = max(1, math.ceil(scale * (weighed or 0) / block_tokens))
     quotas = totals.select(
         F.col("source").alias("of"), F.col("tokens").alias("total"), F.round(weight * scale).cast("long").alias("quota"),
         F.ceil(F.col("tokens") / part_tokens).alias("parts"))
 
     rows = (sizes.join(quotas, F.col("source").eqNullSafe(F.col("of"))).drop("of")
-            .withColumn("pass", F.explode(F.sequence(F.lit(1), F.greatest(
-                F.lit(1), F.ceil(F.col("quota") / F.greatest("total", F.lit(1)))).cast("int"))))
-            .withColumn("draw", F.when(F.col("tokens") > 0, uniform(F.lit(seed), "pass", "doc_id")).otherwise(0.0))
-            .withColumn("part", F.floor(F.col("draw") * F.greatest("parts", F.lit(1)))))
+            .where("quota > 0").withColumn("pass", F.explode(F.sequence(F.lit(1), F.ceil(F.col("quota") / F.col("total")).cast("int"))))
+            .withColumn("draw", uniform(F.lit(seed), "pass", "doc_id"))
+            .withColumn("part", F.floor(F.col("draw") * F.col("parts"))))
     # Running totals in two steps, so that no source has to pass through one task.
     key = ["source", "pass", "part"]
     before = Window.partitionBy("source", "pass").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
@@ -94,8 +94,8 @@ def schedule(df: DataFrame, max_repeats: float | None = 2.0, max_entropy: float
     placed = (rows.withColumn("inner", F.coalesce(F.sum("tokens").over(within), F.lit(0)))
               .join(offsets, F.col("source").eqNullSafe(F.col("s")) & (F.col("pass") == F.col("p")) & (F.col("part") == F.col("q")))
               .withColumn("at", (F.col("pass") - 1) * F.col("total") + F.col("offset") + F.col("inner"))
-              .where("at < quota or (at = 0 and tokens = 0)"))
-    block = F.least(F.floor(F.col("at") / F.greatest("quota", F.lit(1)) * blocks), F.lit(blocks - 1)).alias("block")
+              .where("at < quota"))
+    block = F.least(F.floor(F.col("at") / F.col("quota") * blocks), F.lit(blocks - 1)).alias("block")
     order = Window.partitionBy("block").orderBy(uniform(F.lit(seed + 1), "pass", "doc_id"), "source", "doc_id", "pass")
     return (placed.select("source", "doc_id", "tokens", "pass", block)
             .withColumn("place", F.row_number().over(order) - 1))

@@ -32,7 +32,7 @@ def anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndar
     if count < 1:
         return (np.zeros(0, np.int64),) * 4
     h = RunHashes(data).windows(half)
-    low = np.uint64((1 << n.bit_length()) - 1)
+    low = np.uint64((1 << 32) - 1)  # the same in every slice, so that equal strings get equal anchors
     h = (h & ~low) | np.arange(len(h), dtype=np.uint64)  # among equals, the leftmost is least
     rows = np.full((-(-len(h) // width) + 1, width), ~np.uint64(0))
     rows.ravel()[: len(h)] = h

@@ -20,20 +20,30 @@ from shoplake.llm.ranks import kth_largest
 from shoplake.llm.texts import Words, grams, map_texts, slices, words_of
 from shoplake.session import new_run_dir
 
-BUCKETS = 1 << 15
+LEAST = 1 << 15
 PART = 1 << 10
 
 
-def buckets(words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """Bucket of each word and of each pair of neighbouring words (a doubled word is a kind of its own)."""
+def buckets_for(df: DataFrame) -> int:
+    """Number of buckets for a corpus, half of them for pairs.
+
+    It grows with the square root of the text's size, about as the number of different words
+    does: 32,768 up to 3 GB, and 8 million, which a task can still hold, at 100 TB.
+    """
+    size = df.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(LEAST, 1 << round(math.log2(max(size, 1) ** 0.5 * 0.8)))
+
+
+def buckets(words: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of ``n`` buckets each word and each pair of neighbours is in (a doubled word is a kind of its own)."""
     pairs, _ = grams(words, 2)
     inner = np.ones(len(words.hashes), bool)
     inner[words.bounds[:-1][np.diff(words.bounds) > 0]] = False
     after = np.flatnonzero(inner)
     pair = np.zeros(len(words.hashes), np.int64)
-    pair[after] = pairs % np.uint64(BUCKETS // 2) + np.uint64(BUCKETS // 2)
-    pair[after[words.hashes[after] == words.hashes[after - 1]]] = BUCKETS // 2
-    return (words.hashes % np.uint64(BUCKETS // 2)).astype(np.int64), pair
+    pair[after] = pairs % np.uint64(n // 2) + np.uint64(n // 2)
+    pair[after[words.hashes[after] == words.hashes[after - 1]]] = n // 2
+    return (words.hashes % np.uint64(n // 2)).astype(np.int64), pair
 
 
 def count_rows(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
@@ -42,7 +52,7 @@ def count_rows(totals: dict[int, np.ndarray]) -> pa.RecordBatch:
         names=["part", "counts"])
 
 
-def bucket_counts(df: DataFrame) -> np.ndarray:
+def bucket_counts(df: DataFrame, n: int) -> np.ndarray:
     """How often each bucket occurs in all texts.
 
     Every task adds up its own texts first and passes on few rows, each with the counts of
@@ -50,11 +60,11 @@ def bucket_counts(df: DataFrame) -> np.ndarray:
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(BUCKETS, np.int64)
+        total = np.zeros(n, np.int64)
         for batch in slices(batches, "text"):
-            single, pair = buckets(words_of(batch["text"]))
+            single, pair = buckets(words_of(batch["text"]), n)
             for found in (single, pair[pair > 0]):  # a text's first word ends no pair
-                total += np.bincount(found, minlength=BUCKETS)
+                total += np.bincount(found, minlength=n)
         yield count_rows({k: t for k, t in enumerate(total.reshape(-1, PART)) if t.any()})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,7 +74,7 @@ def bucket_counts(df: DataFrame) -> np.ndarray:
                 totals[part] = totals.get(part, 0) + np.frombuffer(counts, np.int64)
         yield count_rows(totals)
 
-    out, schema = np.zeros((BUCKETS // PART, PART)), "part long, counts binary"
+    out, schema = np.zeros((n // PART, PART)), "part long, counts binary"
     for part, counts in df.select("text").mapInArrow(count, schema).repartition("part").mapInArrow(add, schema).collect():
         out[part] = np.frombuffer(counts, np.int64)
     return out.reshape(-1)
@@ -77,16 +87,16 @@ def log_weights(df: DataFrame, target: DataFrame, id_column: str = "doc_id") ->
     is taken so that long documents do not win or lose by length alone. A null, empty or
     blank text has no words and weight null.
     """
-    wanted, raw = bucket_counts(target) + 1, bucket_counts(df) + 1
-    half = BUCKETS // 2
-    for part in (slice(0, half), slice(half, BUCKETS)):
+    size = buckets_for(df)
+    wanted, raw = bucket_counts(target, size) + 1, bucket_counts(df, size) + 1
+    for part in (slice(0, size // 2), slice(size // 2, size)):
         wanted[part] /= wanted[part].sum()
         raw[part] /= raw[part].sum()
     ratio = np.log(wanted / raw)
 
     def weigh(batch: pa.RecordBatch) -> pa.RecordBatch:
         words = words_of(batch["text"])
-        single, pair = buckets(words)
+        single, pair = buckets(words, size)
         n = np.diff(words.bounds)
         total = sums(ratio[single] + np.where(pair > 0, ratio[pair], 0.0), words.bounds)
         return pa.RecordBatch.from_arrays(

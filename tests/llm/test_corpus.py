@@ -7,13 +7,14 @@ import hashlib
 import itertools
 import random
 import re
+import time
 
 import numpy as np
 import pytest
 
 from shoplake.llm import (components, license_scan, mixing, near_duplicates, near_vectors, quality_rules, ranks,
                           repeated_passages, resampling, secret_scan)
-from shoplake.llm.line_crf import Weights, fit, viterbi
+from shoplake.llm.line_crf import Weights, fit, line_labels, viterbi
 
 
 def prose(rng: random.Random, n: int) -> list[str]:
@@ -131,6 +132,23 @@ def test_masking_leaves_nothing_of_a_private_key(docs_of):
     assert " ".join(masked[7]).replace("<secret>", "").split() == ["Before"]
 
 
+def test_prose_between_two_headings_stays(docs_of):
+    text = "It opens with -----BEGIN PRIVATE KEY----- and, after the key itself, closes with -----END PRIVATE KEY----- as always."
+    masked = secret_scan.without_secrets(docs_of([(1, text)])).first().text
+    assert masked == text.replace("-----BEGIN PRIVATE KEY-----", "<secret>")
+
+
+def test_very_many_secrets_in_one_text(docs_of):
+    # made-up tokens between words, some with wide characters, and spans that overlap
+    rng = random.Random(3)
+    parts = [(f"wört{i} ", f"{rng.getrandbits(80):020x}") for i in range(100_000)]
+    text = " ".join(a + b for a, b in parts) + ' token="' + "0123456789abcdef" * 400 + '" end'
+    started = time.monotonic()
+    row = secret_scan.without_secrets(docs_of([(1, text)])).first()
+    assert row.text == " ".join(f"{a}<secret>" for a, _ in parts) + ' <secret>" end'
+    assert time.monotonic() - started < 60
+
+
 def test_figures_of_texts_equal_brute_force(docs_of):
     rng = random.Random(8)
     texts = [None, "", " \n ", "a b c a b c", "x\n\nx\r\nx"] + ["".join(
@@ -175,6 +193,53 @@ def test_fitted_lines_beat_single_lines_on_held_out_documents():
     assert (found == labels[3000:]).mean() > alone.mean() + 0.15
 
 
+def test_menus_in_good_documents_are_found(spark, docs_of):
+    # made-up documents: prose, menus, and a few with menus between prose, which are labelled good
+    rng = random.Random(4)
+
+    def menu() -> str:
+        return " | ".join(prose(rng, 12)).upper()
+
+    def lines(kinds: str) -> str:
+        return "\n".join(menu() if k == "m" else " ".join(prose(rng, 15)) for k in kinds)
+
+    rows = [(i, lines("m" * 6 if i % 4 == 0 else "pppmmp" if i % 8 == 1 else "p" * 6)) for i in range(200)]
+    labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(100)], "doc_id long, quality int")
+    docs = docs_of([*rows, (500, "\n".join(t for _, t in rows[1::2]) * 50)])   # a very long one
+    weights = quality_rules.fit_lines(docs, labels)
+    out = {r.doc_id: r[-1] for r in quality_rules.judge(docs, weights).where("doc_id >= 100").collect()}
+    assert [out[i].kept for i in range(100, 200)] == [i % 4 > 0 for i in range(100, 200)]
+    shares = [out[i].content_share for i in range(105, 200, 8)]
+    assert max(shares) < 0.75 and min(shares) > 0.5
+
+
+def test_line_labels_start_from_those_of_documents():
+    rng = np.random.default_rng(1)
+    truth = rng.random(4000) < np.repeat([0.8, 0.1], 2000)
+    features = np.stack([np.ones(4000), truth * 4 + rng.normal(size=4000)], axis=1)
+    found = line_labels(features, np.repeat([1, 0], 2000))
+    assert (found == truth).mean() > 0.95
+
+
+def test_near_duplicates_with_repeated_and_missing_ids(docs_of):
+    rng = random.Random(12)
+    a, b, c = (prose(rng, 60) for _ in range(3))
+    near = {k: " ".join([*t[:-1], "edit"]) for k, t in (("a", a), ("b", b), ("c", c))}
+    a, b, c = map(" ".join, (a, b, c))
+    rows = [(5, a), (5, b), (5, c), (7, near["a"]), (None, near["b"]), (None, near["c"]), (None, None), (None, "x"), (3, c)]
+    found = near_duplicates.near_duplicates(docs_of(rows))
+    assert sorted(r.n_links for r in found.collect()) == [0, 0, 1, 1, 1, 1, 2, 2, 2]
+    kept = near_duplicates.keep_first(docs_of(rows)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(5, a), (5, b), (3, c), (None, None), (None, "x")}
+
+
+def test_many_documents_without_words_are_spread_over_the_mix(spark):
+    rows = [(i, "a", None if i % 2 else " ") for i in range(4000)] + [(i, "b", "w " * 9) for i in range(4000, 4100)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    blocks = collections.Counter(r.block for r in mixing.schedule(df, block_tokens=500, part_tokens=300).collect())
+    assert len(blocks) > 8 and max(blocks.values()) < 1000
+
+
 def test_resampling_prefers_texts_like_the_target(spark, docs_of):
     rng = random.Random(2)
     good, bad = prose(rng, 60), prose(rng, 60)
