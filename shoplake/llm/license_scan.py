@@ -106,16 +106,21 @@ class Notices:
         return CountVectorizerModel.from_vocabulary(self.vocabulary, "terms", "features").setBinary(True).transform(df)
 
 
-def train(docs: DataFrame, notices: Notices, most: int = 500) -> LogisticRegressionModel:
+def train(docs: DataFrame, notices: Notices, folder: str, most: int = 500) -> LogisticRegressionModel:
     """The classifier, fitted on the known notices and on the ordinary paragraphs of ``most`` documents.
 
-    These are chosen by a hash of their id; paragraphs that hold a known notice are left out.
+    These are chosen by a hash, repeated rows once; paragraphs that hold a known notice are left out.
     """
-    some = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(most)
-    own = paragraphs(some).select(F.lit(0.0).alias("label"), "terms")
+    marked = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("mark"))
+    last = marked.select("mark").distinct().orderBy("mark").limit(most).agg(F.max("mark")).first()[0]
+    some = marked.where(F.col("mark") <= F.lit(last)).dropDuplicates(["mark"])
+    # Written first: the comparisons below would otherwise split the text again for each known notice.
+    paragraphs(some).select("terms").write.parquet(f"{folder}/ordinary")
+    own = docs.sparkSession.read.parquet(f"{folder}/ordinary").withColumn("label", F.lit(0.0))
     for family in NAMES:
         own = own.where(notices.agreement(family, F.col("terms")) < AGREEMENT)
-    rows = notices.counted(notices.examples.unionByName(own)).select("label", "features").coalesce(2)
+    notices.counted(notices.examples.unionByName(own)).select("label", "features").write.parquet(f"{folder}/examples")
+    rows = docs.sparkSession.read.parquet(f"{folder}/examples").coalesce(2)
     return LogisticRegression(family="multinomial", regParam=0.001, elasticNetParam=0.5, maxIter=60).fit(rows)
 
 
@@ -128,7 +133,7 @@ def find_notices(df: DataFrame, most_wrong: float = 0.001) -> DataFrame:
     """
     spark, folder = df.sparkSession, new_run_dir(df.sparkSession, "licences")
     notices = Notices(spark)
-    judged = train(df, notices).transform(notices.counted(paragraphs(df)))
+    judged = train(df, notices, folder).transform(notices.counted(paragraphs(df)))
     probability = vector_to_array("probability")
     best = F.array_max(F.slice(probability, 2, len(NAMES)))
     judged = judged.select("doc_id", "paragraph", "terms", best.alias("probability"),
