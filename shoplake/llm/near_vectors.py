@@ -2,8 +2,8 @@
 
 Two codebooks, fitted on the two halves of the vectors, divide the space into a grid of
 cells. Every vector lives in one cell and visits others, nearest first, as far as the target
-recall asks for. Visitors and residents meet in blocks that fit a task, and cosines are checked
-there.
+recall asks for. Neighbouring cells form districts: a vector is sent once to each district that
+it visits, in blocks that fit a task, and cosines are checked there cell by cell.
 """
 
 from __future__ import annotations
@@ -22,7 +22,10 @@ from shoplake.llm.components import components
 from shoplake.llm.ragged import bounds, gather
 from shoplake.session import new_run_dir
 
-RESIDENTS, VISITORS = 1000, 4000
+#: Components of the residents that a task holds at once; there may be twice as many of visitors.
+HELD_PARTS = 1_000_000
+#: Pairs whose cosines are held at once.
+PAIRS = 4_000_000
 #: Vectors that are compared with all others, to see how far apart linked ones live.
 PROBES = 2000
 
@@ -81,6 +84,11 @@ class Grid:
         b = gather(order.reshape(-1), row * len(self.second), n)
         return np.repeat(row, n), np.repeat(a, n) * len(self.second) + b
 
+    def districts(self, size: int) -> np.ndarray:
+        """The district of each cell; either codebook's neighbouring centres form up to ``size`` groups."""
+        a, b = (distances(half, codebook(half, min(size, len(half)))).argmin(axis=1) for half in (self.first, self.second))
+        return (a[:, None] * size + b).reshape(-1)
+
     def meeting(self, vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
         """Smallest reach at which each vector and its other one meet, in either one's cell."""
         ways, each = [], np.arange(len(vectors))
@@ -135,21 +143,35 @@ def reach_of_links(classes: DataFrame, grid: Grid, keys: pa.Array, points: np.nd
     return float(np.quantile(found, recall, method="higher")) if len(found) else 0.0
 
 
-def links_in_cells(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
+def meetings(who: np.ndarray, home: np.ndarray, cell: np.ndarray, visited: np.ndarray,
+             ends_of: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each cell of the residents ``home``: those of ``who`` that visit it, in parts, and its residents."""
+    home = home[np.argsort(cell[home], kind="stable")]
+    cells, start = np.unique(cell[home], return_index=True)
+    n = ends_of[who + 1] - ends_of[who]
+    guest, at = np.repeat(who, n), gather(visited, ends_of[who], n)
+    order = np.argsort(at, kind="stable")
+    guest, low, high = guest[order], np.searchsorted(at[order], cells), np.searchsorted(at[order], cells, "right")
+    for residents, a, b in zip(np.split(home, start[1:]), low, high):
+        step = max(1, PAIRS // len(residents))
+        yield from ((guest[k:min(k + step, b)], residents) for k in range(a, b, step))
+
+
+def links_in_districts(batches: Iterator[pa.RecordBatch], cosine: float) -> Iterator[pa.RecordBatch]:
     """For visitors and residents of a block pair: the links of each, and its star's centre.
 
     A pair that meets in both cells counts for the visitor in each. One that meets only here,
     as the resident does not visit the visitor's cell, counts for both.
     """
-    for table, ends in whole_groups(batches, ["cell", "low", "high"], 2 << 20):
+    for table, ends in whole_groups(batches, ["district", "low", "high"], 2 << 20):
         vectors = unit(vectors_of(table["vector"].combine_chunks()))
         keys, copies = table["key"].to_numpy(), table["copies"].to_numpy()
-        visitor, cell = table["visitor"].to_numpy(), table["home"].to_numpy()
+        visitor, cell = table["visitor"].to_numpy(), table["cell"].to_numpy()
         visits = table["visits"].combine_chunks()
         visited, ends_of = visits.flatten().to_numpy(), bounds(visits.value_lengths().to_numpy())
         out = []
-        for a, b in zip(ends[:-1], ends[1:]):
-            who, home = a + np.flatnonzero(visitor[a:b]), a + np.flatnonzero(~visitor[a:b])
+        sides = ((a + np.flatnonzero(visitor[a:b]), a + np.flatnonzero(~visitor[a:b])) for a, b in zip(ends[:-1], ends[1:]))
+        for who, home in (met for guests, hosts in sides for met in meetings(guests, hosts, cell, visited, ends_of)):
             link = vectors[who] @ vectors[home].T >= cosine
             link &= keys[who][:, None] != keys[home]
             if not link.any():
@@ -217,6 +239,8 @@ def near_vectors(df: DataFrame, cosine: float = 0.9, id_column: str = "vec_id",
     reach = math.inf if recall >= 1 else max(
         grid.reach_of_made_up(points[:PROBES], cosine, recall),
         reach_of_links(classes, grid, sample["key"].combine_chunks()[:PROBES], points[:PROBES], cosine, recall))
+    held = max(1, HELD_PARTS // points.shape[1])
+    district = grid.districts(max(1, round(size * math.sqrt(2 * cell_rows / held))))   # half full on average
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -224,36 +248,37 @@ def near_vectors(df: DataFrame, cosine: float = 0.9, id_column: str = "vec_id",
                 part = batch.slice(start, 2000)
                 vectors = unit(vectors_of(part["vector"]))
                 row, cell = grid.visits(vectors, reach)
-                order = np.argsort(row, kind="stable")
-                ends = np.searchsorted(row[order], np.arange(len(part) + 1))
-                visits = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(cell[order]))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(grid.cells(vectors)), visits],
-                                                 names=[*part.schema.names, "cell", "visits"])
+                visits = np.unique(np.stack([row, cell], axis=1), axis=0)
+                tours = np.unique(np.stack([row, district[cell]], axis=1), axis=0)
+                lists = [pa.ListArray.from_arrays(pa.array(np.searchsorted(x[:, 0], np.arange(len(part) + 1)), pa.int32()),
+                                                  pa.array(x[:, 1])) for x in (visits, tours)]
+                home = grid.cells(vectors)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(home), pa.array(district[home]), *lists],
+                                                 names=[*part.schema.names, "cell", "district", "visits", "tour"])
 
     kind = rows.schema["vector"].dataType.simpleString()
     (classes.select("key", "copies", "vector")
-     .mapInArrow(place, f"key binary, copies long, vector {kind}, cell long, visits array<long>")
+     .mapInArrow(place, f"key binary, copies long, vector {kind}, cell long, district long, "
+                       "visits array<long>, tour array<long>")
      .write.parquet(f"{folder}/placed"))
     placed = spark.read.parquet(f"{folder}/placed")
-    homes = placed.groupBy("cell").agg(F.ceil(F.count("*") / RESIDENTS).cast("int").alias("home_blocks"))
-    guests = (placed.select(F.explode("visits").alias("cell")).groupBy("cell")
-              .agg(F.ceil(F.count("*") / VISITORS).cast("int").alias("guest_blocks")))
-    sizes = homes.join(guests, "cell")
+    homes = placed.groupBy("district").agg(F.ceil(F.count("*") / held).cast("int").alias("home_blocks"))
+    guests = (placed.select(F.explode("tour").alias("district")).groupBy("district")
+              .agg(F.ceil(F.count("*") / (2 * held)).cast("int").alias("guest_blocks")))
+    sizes = homes.join(guests, "district")
 
     def dealt(members: DataFrame, own: str, other: str, visitor: bool) -> DataFrame:
         """A member joins one block of its own side, and meets all blocks of the other side."""
         low, high = ("high", "low") if visitor else ("low", "high")
-        return members.join(sizes, "cell").select(
-            "cell", "key", "copies", "vector", F.lit(visitor).alias("visitor"), "home",
-            (F.array().cast("array<long>") if visitor else F.col("visits")).alias("visits"),
+        return members.join(sizes, "district").select(
+            "district", "key", "copies", "vector", F.lit(visitor).alias("visitor"), "cell", "visits",
             F.pmod(F.xxhash64("key"), F.col(own)).cast("int").alias(low),
             F.explode(F.sequence(F.lit(0), F.col(other) - 1)).alias(high))
 
-    residents = dealt(placed.withColumn("home", F.col("cell")), "home_blocks", "guest_blocks", False)
-    visitors = dealt(placed.withColumnRenamed("cell", "home").withColumn("cell", F.explode("visits")),
-                     "guest_blocks", "home_blocks", True)
-    (residents.unionByName(visitors).repartition("cell", "low", "high").sortWithinPartitions("cell", "low", "high")
-     .mapInArrow(lambda batches: links_in_cells(batches, cosine), "a binary, links long, b binary")
+    residents = dealt(placed, "home_blocks", "guest_blocks", False)
+    visitors = dealt(placed.withColumn("district", F.explode("tour")), "guest_blocks", "home_blocks", True)
+    (residents.unionByName(visitors).repartition("district", "low", "high").sortWithinPartitions("district", "low", "high")
+     .mapInArrow(lambda batches: links_in_districts(batches, cosine), "a binary, links long, b binary")
      .write.parquet(f"{folder}/links"))
     links = spark.read.parquet(f"{folder}/links")
     found = (classes.join(links.groupBy(F.col("a").alias("key")).agg(F.sum("links").alias("links")), "key", "left")
