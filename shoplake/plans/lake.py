@@ -32,9 +32,14 @@ RAW_NAMESPACE = "raw"
 
 @dataclass
 class Lake:
-    """Folder layout of one lake: loaded tables, bronze copies, catalog folders."""
+    """One lake: its folders under ``root``, and the catalog namespaces of its tables and staging views.
+
+    Lakes that are refreshed at the same time need namespaces of their own.
+    """
 
     root: str
+    namespace: str = LAKE_NAMESPACE
+    views: str = STAGING_NAMESPACE
 
     @property
     def source(self) -> ParquetTables:
@@ -86,35 +91,35 @@ def file_layout(spark: SparkSession, lake: Lake, names=TABLE_NAMES) -> DataFrame
 
 
 def register_lake(spark: SparkSession, lake: Lake, names=TABLE_NAMES) -> DataFrame:
-    """Register each bronze folder as ``curated.<table>``; row counts by name."""
-    ensure_namespace(spark, LAKE_NAMESPACE, lake.namespace_dir(LAKE_NAMESPACE))
+    """Register each bronze folder as a table in the lake's namespace; row counts by name."""
+    ensure_namespace(spark, lake.namespace, lake.namespace_dir(lake.namespace))
     for n in names:
-        register_parquet_table(spark, f"{LAKE_NAMESPACE}.{n}", lake.bronze(n))
-    return _counts({n: spark.table(f"{LAKE_NAMESPACE}.{n}") for n in names},
+        register_parquet_table(spark, f"{lake.namespace}.{n}", lake.bronze(n))
+    return _counts({n: spark.table(f"{lake.namespace}.{n}") for n in names},
                    "table_name", "row_count")
 
 
-def staging_select(name: str) -> str:
+def staging_select(lake: Lake, name: str) -> str:
     """The staging model of one table: its declared columns, in declared order."""
     cols = ", ".join(f"`{c}`" for c in BY_NAME[name].column_names)
-    return f"SELECT {cols} FROM {LAKE_NAMESPACE}.{name}"
+    return f"SELECT {cols} FROM {lake.namespace}.{name}"
 
 
-def publish_views(spark: SparkSession, names=TABLE_NAMES) -> DataFrame:
-    """Create or replace ``analytics.stg_<table>`` over each lake table."""
-    ensure_namespace(spark, STAGING_NAMESPACE)
+def publish_views(spark: SparkSession, lake: Lake, names=TABLE_NAMES) -> DataFrame:
+    """Create or replace a view ``stg_<table>`` over each lake table."""
+    ensure_namespace(spark, lake.views)
     views = {}
     for n in names:
-        replace_view(spark, f"{STAGING_NAMESPACE}.stg_{n}", staging_select(n))
-        views[f"stg_{n}"] = spark.table(f"{STAGING_NAMESPACE}.stg_{n}")
+        replace_view(spark, f"{lake.views}.stg_{n}", staging_select(lake, n))
+        views[f"stg_{n}"] = spark.table(f"{lake.views}.stg_{n}")
     return _union([df.agg(F.count(F.lit(1)).alias("row_count"))
                    .select(F.lit(v).alias("view_name"),
                            F.lit(len(df.columns)).alias("column_count"), "row_count")
                    for v, df in views.items()])
 
 
-def staging_tables(spark: SparkSession, names=TABLE_NAMES) -> dict[str, DataFrame]:
-    return {n: spark.table(f"{STAGING_NAMESPACE}.stg_{n}") for n in names}
+def staging_tables(spark: SparkSession, lake: Lake, names=TABLE_NAMES) -> dict[str, DataFrame]:
+    return {n: spark.table(f"{lake.views}.stg_{n}") for n in names}
 
 
 def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -136,8 +141,8 @@ def reconcile(spark: SparkSession, lake: Lake) -> DataFrame:
                 else spark.createDataFrame([], f"table_name string, {column} bigint"))
 
     source = counted({k: df for n in TABLE_NAMES for k, df in present(n).items()}, "source_rows")
-    lake_rows = counted({t.name: spark.table(f"{LAKE_NAMESPACE}.{t.name}")
-                         for t in spark.catalog.listTables(LAKE_NAMESPACE) if not t.isTemporary}, "lake_rows")
+    lake_rows = counted({t.name: spark.table(f"{lake.namespace}.{t.name}")
+                         for t in spark.catalog.listTables(lake.namespace) if not t.isTemporary}, "lake_rows")
     return (source.join(lake_rows, "table_name", "full_outer")
             .select("table_name", "source_rows", "lake_rows",
                     F.coalesce(F.col("source_rows") == F.col("lake_rows"), F.lit(False))
@@ -174,8 +179,8 @@ def refresh(spark: SparkSession, landing: dict[str, DataFrame], lake: Lake) -> D
     load_tables(spark, landing, lake.source)
     snapshot(spark, lake)
     register_lake(spark, lake).collect()
-    publish_views(spark)
-    return data_test_report(staging_tables(spark))
+    publish_views(spark, lake)
+    return data_test_report(staging_tables(spark, lake))
 
 
 # Jobs over a folder of landing tables. Each builds its lake in a fresh folder
@@ -191,7 +196,7 @@ def _published(spark: SparkSession, tables_dir: str) -> Lake:
     lake = _loaded(spark, tables_dir)
     snapshot(spark, lake)
     register_lake(spark, lake).collect()
-    publish_views(spark).collect()
+    publish_views(spark, lake).collect()
     return lake
 
 
@@ -219,7 +224,7 @@ def publish_staging_views(spark: SparkSession, tables_dir: str) -> DataFrame:
     lake = _loaded(spark, tables_dir)
     snapshot(spark, lake)
     register_lake(spark, lake).collect()
-    return publish_views(spark)
+    return publish_views(spark, lake)
 
 
 def lake_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,8 +239,7 @@ def source_schemas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 21 data tests over the published staging views."""
-    _published(spark, tables_dir)
-    return data_test_report(staging_tables(spark))
+    return data_test_report(staging_tables(spark, _published(spark, tables_dir)))
 
 
 def batch_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,3 +79,14 @@ def test_bronze_file_layout_reports_every_row_and_few_files(spark, sf_dir):
     for name, r in layout.items():
         assert r.rows == audit[name]
         assert r.files <= 8 and r.smallest_file_bytes > 0
+
+
+def test_lakes_with_their_own_namespaces_do_not_mix(spark, sf_dir):
+    landing, root = read_landing(spark, sf_dir), new_run_dir(spark, "two-lakes")
+    first, second = (lake.Lake(f"{root}/{n}", f"{n}_tables", f"{n}_views") for n in ("first", "second"))
+    lake.refresh(spark, landing, first)
+    one_seller = landing["order_items"].first().seller_id
+    items = landing["order_items"].where(F.col("seller_id") == one_seller)
+    lake.refresh(spark, landing | {"order_items": items}, second)
+    left, right = (lake.staging_tables(spark, x)["order_items"].count() for x in (first, second))
+    assert (left, right) == (landing["order_items"].count(), items.count()) and left > right
