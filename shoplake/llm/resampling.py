@@ -131,7 +131,7 @@ def resampled_documents(spark: SparkSession, tables_dir: str, most_labelled: int
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
     labels = (spark.read.parquet(f"{tables_dir}/labels.parquet").where("doc_id is not null")
               .orderBy(F.xxhash64("doc_id"), "quality", "toxic").limit(most_labelled))
-    good = labels.where("quality = 1 and toxic = 0")
+    good = F.broadcast(labels.where("quality = 1 and toxic = 0").select("doc_id"))   # at most most_labelled ids
     share = labels.agg(F.avg((F.coalesce("quality", F.lit(0)) == 1).cast("int"))).first()[0]
     folder = new_run_dir(spark, "resampling")
     log_weights(docs, docs.join(good, "doc_id", "left_semi")).write.parquet(f"{folder}/weights")
