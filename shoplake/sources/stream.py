@@ -27,18 +27,18 @@ def read_topic(spark: SparkSession, bootstrap_servers: str, topic: str = TOPIC,
         "topic", "partition", "offset", "timestamp", F.col("value").cast("string").alias("value"))
 
 
-def read_message_files(spark: SparkSession, folder: str, file_glob: str | None = None,
+def read_message_files(spark: SparkSession, folder: str, table: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Topic records stored as Parquet files under ``folder``, as a stream.
 
-    New files are picked up as they land; ``file_glob`` selects files by name.
+    New files are picked up as they land; ``table`` names one table in the folder, which may be
+    a single file or a folder of files.
     """
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    # Spark streams from a folder or a pattern, but not from a plain file's path.
+    return reader.parquet(f"{folder.rstrip('/')}/{{{table}}}" if table else folder)
 
 
 def read_sink(spark: SparkSession, folder: str, schema: str) -> DataFrame:

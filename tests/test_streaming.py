@@ -213,6 +213,15 @@ def test_sinks_without_rows_can_be_read(spark):
         assert job.rejects().count() == (name == "bad")
 
 
+def test_topic_stored_as_a_folder_of_files_is_streamed_whole(spark):
+    root = new_run_dir(spark, "topic-folder")
+    # made-up messages for the test
+    messages(spark, [event("a", 1), event("a", 2), event("b", 40)]).repartition(3).write.parquet(f"{root}/click_messages.parquet")
+    assert streams.republish_click_stream(spark, root).count() == 3
+    summaries = streams.sessionizer_processing_time(spark, root, timeout_s=90).collect()
+    assert sum(r.event_count for r in summaries) == 3
+
+
 def test_processing_time_job_ends_on_an_empty_topic(spark):
     root = new_run_dir(spark, "empty-topic")
     messages(spark, []).write.parquet(f"{root}/click_messages.parquet")
