@@ -38,15 +38,18 @@ def session_counts(events: DataFrame, time_col: str = "event_time", size: str =
 
 def session_summary(events: DataFrame, time_col: str = "event_time", size: str = WINDOW,
                     threshold: int = BOT_THRESHOLD,
-                    order_by: Sequence[str] = EVENT_TIME_ORDER) -> DataFrame:
+                    order_by: Sequence[str] = EVENT_TIME_ORDER, details: Sequence[str] = ()) -> DataFrame:
     """One row per session and tumbling window: count, ordered types, flag.
 
     The types are collected with their ordering fields as structs, sorted
     inside the group and projected back to the type, so the order does not
     depend on how rows reach the aggregate. Windows are epoch-aligned and
-    half-open; nothing carries across windows.
+    half-open; nothing carries across windows. ``details`` names columns to keep of every
+    event; they come as an array of structs, ``events``.
     """
-    keyed = F.struct(*[F.col(c) for c in order_by], F.col("event_type").alias("_type"))
+    keyed = F.struct(*[F.col(c) for c in order_by], F.col("event_type").alias("_type"),
+                     *[F.col(c) for c in details if c not in order_by])
+    kept = [F.transform("_keyed", lambda x: F.struct(*[x[c].alias(c) for c in details])).alias("events")] if details else []
     return (events
             .groupBy("session_id", F.window(time_col, size).alias("w"))
             .agg(F.count("event_type").alias("event_count"),
@@ -54,7 +57,7 @@ def session_summary(events: DataFrame, time_col: str = "event_time", size: str =
             .where(F.col("event_count") > 0)
             .select("session_id", F.col("w.start").alias("window_start"), "event_count",
                     F.transform(F.sort_array("_keyed"), lambda x: x["_type"]).alias("event_types"),
-                    bot_status(F.col("event_count"), threshold).alias("status")))
+                    bot_status(F.col("event_count"), threshold).alias("status"), *kept))
 
 
 def bot_sessions(counts: DataFrame) -> DataFrame:

@@ -1,85 +1,42 @@
 """A sessionizer that reports late events instead of dropping them.
 
-Spark's own windowed aggregation drops an event silently once its window has been closed. Here
-the events of a session and window are kept as state until the watermark passes the window's
-end; whatever comes later leaves through the same sink as a row of its own. A summary and the
-late rows beside it are committed together, so every valid message is found in just one of them,
-also after a restart.
+Spark's windowed aggregation drops an event silently once its window has been closed. Here the
+sink of the summaries also holds every event that came, and each summary names the events that it
+counts. An event of a closed window that no summary counts came late. Both kinds of rows are
+committed together, so every valid message is found in just one place, also after a restart.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from shoplake.functions.flags import bot_status
+from shoplake.operators.sessions import session_summary
 from shoplake.sources.stream import read_sink
 from shoplake.streaming.sessionizer import SUMMARY_SCHEMA, Sessionizer
 
-SUMMARY, LATE = "summary", "late"
-LATE_SCHEMA = "partition int, offset bigint, arrival timestamp, event_type string, event_time timestamp"
-SINK_SCHEMA = f"kind string, {SUMMARY_SCHEMA}, {LATE_SCHEMA}"
-STATE_SCHEMA = "time bigint, event_id string, event_type string"
-EMITTED = ("kind string, session_id string, start bigint, event_count bigint, event_types array<string>, "
-           "partition int, offset bigint, arrived bigint, event_type string, time bigint")
-Emitted = Row(*(field.split()[0] for field in EMITTED.split(", ")))
-
-
-class OpenWindow(StatefulProcessor):
-    """The events of one session and window, until the watermark has passed the window's end."""
-
-    def init(self, handle) -> None:
-        self.handle = handle
-        self.events = handle.getListState("events", STATE_SCHEMA)
-
-    def handleInputRows(self, key, rows, timerValues) -> Iterator[Row]:
-        session, start, end = key
-        if session is None:   # heartbeats only move the watermark
-            return
-        if not self.events.exists():
-            if end <= timerValues.getCurrentWatermarkInMs():
-                for r in rows:
-                    yield Emitted(LATE, session, start, None, None, r.partition, r.offset, r.arrived, r.event_type, r.time)
-                return
-            self.handle.registerTimer(end)
-        self.events.appendList([(r.time, r.event_id, r.event_type) for r in rows])
-
-    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[Row]:
-        session, start, _ = key
-        events = sorted(self.events.get(), key=lambda e: (e[0], e[1] is not None, e[1] or "", e[2]))
-        self.events.clear()
-        yield Emitted(SUMMARY, session, start, len(events), [e[2] for e in events], None, None, None, None, None)
-
-    def close(self) -> None:
-        pass
+SUMMARY, EVENT = "summary", "event"
+COUNTED_SCHEMA = "partition int, offset bigint, arrival timestamp, event_type string, event_time timestamp"
+COUNTED = [field.split()[0] for field in COUNTED_SCHEMA.split(", ")]
+SINK_SCHEMA = f"kind string, {SUMMARY_SCHEMA}, events array<struct<{COUNTED_SCHEMA.replace(' ', ': ').replace(',: ', ', ')}>>, {COUNTED_SCHEMA}"
 
 
 @dataclass
 class LateAwareSessionizer(Sessionizer):
     """As :class:`Sessionizer`, with a third output: the valid events that came after their window was closed.
 
-    An event is late if the watermark has passed its window's end and the window is no longer
-    open. State and restarts work through Spark's state store and checkpoint. Every message
-    passes through a Python worker, so use the plain sessionizer where late events do not matter.
+    Spark's own aggregation decides which events are late. The sink holds every event twice,
+    so use the plain sessionizer where late events do not matter.
     """
 
     def start_summaries(self, events: DataFrame, launch) -> StreamingQuery:
-        window = F.window("event_time", self.size)
-        marked = events.withWatermark("event_time", self.delay).withColumn("w", window).select(
-            "session_id", F.unix_micros("w.start").alias("start"), F.unix_millis("w.end").alias("end"),
-            "partition", "offset", F.unix_micros("arrival").alias("arrived"), "event_type", "event_id",
-            F.unix_micros("event_time").alias("time"))
-        out = marked.groupBy("session_id", "start", "end").transformWithState(
-            OpenWindow(), outputStructType=EMITTED, outputMode="Append", timeMode="EventTime")
-        rows = out.select(
-            "kind", "session_id", F.timestamp_micros("start").alias("window_start"), "event_count", "event_types",
-            F.when(F.col("kind") == SUMMARY, bot_status(F.col("event_count"), self.threshold)).alias("status"),
-            "partition", "offset", F.timestamp_micros("arrived").alias("arrival"), "event_type",
-            F.timestamp_micros("time").alias("event_time"))
+        summaries = session_summary(events.withWatermark("event_time", self.delay), size=self.size,
+                                    threshold=self.threshold, details=COUNTED)
+        rows = summaries.withColumn("kind", F.lit(SUMMARY)).unionByName(
+            events.select(F.lit(EVENT).alias("kind"), "session_id", *COUNTED), allowMissingColumns=True)
         return launch(rows, self.summaries_dir, "summaries", by=["kind"])
 
     def _rows(self, kind: str) -> DataFrame:
@@ -89,9 +46,20 @@ class LateAwareSessionizer(Sessionizer):
         return self._rows(SUMMARY).select("session_id", "window_start", "event_count", "event_types", "status")
 
     def late(self) -> DataFrame:
-        """Every late event, with the message that it came in and the window that it missed."""
-        return self._rows(LATE).select("partition", "offset", "arrival", "session_id", "event_type", "event_time",
-                                       "window_start")
+        """Every late event, with the message that it came in and the window that it missed.
+
+        Windows that the watermark has not passed are still open, and their events are not late.
+        Read this between runs: a running query writes a summary one batch after its window's last event.
+        """
+        came = self._rows(EVENT)   # with the heartbeats, which move the watermark too
+        watermark = came.agg((F.max("event_time") - F.expr(f"INTERVAL '{self.delay}'")).alias("watermark"))
+        window = F.window("event_time", self.size)
+        closed = (came.where(F.col("session_id").isNotNull()).withColumn("w", window).crossJoin(F.broadcast(watermark))
+                  .where(F.col("w.end") <= F.col("watermark"))
+                  .select("session_id", F.col("w.start").alias("window_start"), *COUNTED))
+        counted = self._rows(SUMMARY).select("session_id", "window_start", F.inline("events"))
+        return closed.exceptAll(counted).select("partition", "offset", "arrival", "session_id", "event_type", "event_time",
+                                                "window_start")
 
 
 def late_by_window(late: DataFrame, size_s: int = 30) -> DataFrame:

@@ -177,6 +177,22 @@ def test_late_rows_and_summaries_hold_every_event_once(spark):
     assert counts == {0: (3, 1, 12.0), 90: (1, 1, 41.0 - 120)}
 
 
+def test_late_rows_come_with_either_state_store(spark):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before, package = spark.conf.get(key), "org.apache.spark.sql.execution.streaming.state"
+    spark.conf.set(key, f"{package}.HDFSBackedStateStoreProvider")   # Spark's default
+    try:
+        root = new_run_dir(spark, "late-default")
+        job = streams.sessionizer_in(spark, root, "10 seconds", kind=LateAwareSessionizer)
+        # made-up messages for the test; the last event comes twice, and its window is closed
+        for k, batch in enumerate([[event("a", 1), event("b", 100)], [event("a", 3), event("b", 101)]]):
+            messages(spark, batch + batch[:k], 10 * k, 10 * k).write.mode("append").parquet(f"{root}/in")
+            job.run_available(read_message_files(spark, f"{root}/in"))
+        assert sorted((r.session_id, r.offset) for r in job.late().collect()) == [("a", 10), ("a", 12)]
+    finally:
+        spark.conf.set(key, before)
+
+
 def test_sessionizer_stream_on_odd_rows(spark, odd_dir, duck_odd):
     assert_same(streams.clickstream_sessionizer_stream(spark, odd_dir), duck_odd,
                 clickstream.SESSION_SUMMARY_SQL)
