@@ -8,6 +8,7 @@ returns what its sink holds, read back as a batch DataFrame.
 from __future__ import annotations
 
 import time
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +52,17 @@ def session_record_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return job.records()
 
 
-def late_event_drops(spark: SparkSession, messages: DataFrame, delay: str = "1 minute") -> DataFrame:
-    """Valid events that a stream of messages brings after their window was closed, counted by window."""
-    job = sessionizer_in(spark, new_run_dir(spark, "late"), delay, kind=LateAwareSessionizer)
-    job.run_available(messages)
+def late_event_drops(spark: SparkSession, deliveries: Iterable[DataFrame], delay: str = "1 minute") -> DataFrame:
+    """Valid events that come after their window was closed, counted by window.
+
+    The stream takes in one delivery of messages at a time, and closes what it can before the next.
+    """
+    root = new_run_dir(spark, "late")
+    job = sessionizer_in(spark, root, delay, kind=LateAwareSessionizer)
+    for messages in deliveries:
+        messages.write.mode("append").parquet(f"{root}/incoming")
+        job.run_available(read_message_files(spark, f"{root}/incoming"), with_rejects=False)
+    job.run_available(read_message_files(spark, f"{root}/incoming"))   # the rejects of all deliveries
     return late_by_window(job.late())
 
 

@@ -193,6 +193,15 @@ def test_late_rows_come_with_either_state_store(spark):
         spark.conf.set(key, before)
 
 
+def test_late_events_are_counted_after_every_delivery(spark):
+    # made-up messages for the test: the second delivery has two late events, the third has one
+    batches = [[event("a", 1), event("b", 100)], [event("a", 3), event("c", 4), event("b", 200)], [event("b", 102), event("d", 199)]]
+    deliveries = (messages(spark, batch, 10 * k, 10 * k) for k, batch in enumerate(batches))
+    found = streams.late_event_drops(spark, deliveries, "10 seconds").collect()
+    assert {(r.window_start.minute * 60 + r.window_start.second, r.dropped_events, r.dropped_sessions) for r in found} == {
+        (0, 2, 2), (90, 1, 1)}
+
+
 def test_sessionizer_stream_on_odd_rows(spark, odd_dir, duck_odd):
     assert_same(streams.clickstream_sessionizer_stream(spark, odd_dir), duck_odd,
                 clickstream.SESSION_SUMMARY_SQL)
