@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import hmac
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -55,7 +56,8 @@ def test_tokens_are_keyed_digests_and_hide_their_key(spark, secret):
     assert {r.id: r.token for r in df.collect()} == {
         i: i if i is None else hmac.new(secret.encode(), i.encode(), hashlib.sha256).hexdigest() for i in ("a", "é", "", None)}
     key = secret.encode() if len(secret.encode()) <= 64 else hashlib.sha256(secret.encode()).digest()
-    plan = df._jdf.queryExecution().toString().lower()
+    # without the numbers that Spark gives to columns and steps, in which a short key turns up by chance
+    plan = re.sub(r"#\d+|plan_id=\d+", "", df._jdf.queryExecution().toString().lower())
     assert bytes(b ^ 0x36 for b in key).hex() not in plan and bytes(b ^ 0x5C for b in key).hex() not in plan
 
 
